@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators import events as ev
+from clickloom.operators import pages as pg
 from clickloom.operators import pageviews as pv
 from clickloom.plans.sql import bundled_sql, run_sql
 from clickloom.sources import read_table
@@ -54,3 +56,44 @@ def sql_file_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page-set statement from its SQL file, over raw events bound as
     ``_SAMPLE_DATA_``."""
     return run_sql(spark, bundled_sql("page_sets.sql"), {"_SAMPLE_DATA_": raw_events(spark, tables_dir)})
+
+
+def _events_report(op):
+    def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return op(raw_events(spark, tables_dir))
+
+    report.__doc__ = op.__doc__
+    report.__name__ = op.__name__
+    return report
+
+
+def _catalog_report(op):
+    def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return op(raw_events(spark, tables_dir), read_table(spark, tables_dir, "site_pages"))
+
+    report.__doc__ = op.__doc__
+    report.__name__ = op.__name__
+    return report
+
+
+event_dedup = _events_report(ev.event_dedup)
+event_name_counts = _events_report(ev.event_name_counts)
+late_event_report = _events_report(ev.late_event_report)
+hourly_pageviews = _events_report(ev.hourly_pageviews)
+daily_active_profiles = _events_report(ev.daily_active_profiles)
+hot_profiles = _events_report(ev.hot_profiles)
+malformed_properties = _events_report(ev.malformed_properties)
+property_key_inventory = _events_report(ev.property_key_inventory)
+json_extract = _events_report(ev.json_extract)
+flag_value_counts = _events_report(ev.flag_value_counts)
+
+page_reach = _events_report(pg.page_reach)
+top_pages = _events_report(pg.top_pages)
+first_entry_pages = _events_report(pg.first_entry_pages)
+referrer_domains = _events_report(pg.referrer_domains)
+url_case_variants = _events_report(pg.url_case_variants)
+first_entry_conflicts = _events_report(pg.first_entry_conflicts)
+pages_per_profile_quantiles = _events_report(pg.pages_per_profile_quantiles)
+pages_by_section = _catalog_report(pg.pages_by_section)
+unknown_pages = _catalog_report(pg.unknown_pages)
+unviewed_catalog_pages = _catalog_report(pg.unviewed_catalog_pages)
