@@ -23,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom._tasks import ship_with_tasks
+
 
 def json_field(props: Column | str, key: str) -> Column:
     """Text at top-level ``key`` of JSON ``props`` (lenient, see module doc)."""
@@ -99,3 +101,6 @@ def strict_json_object(props: Column | str) -> Column:
     """
     col = F.col(props) if isinstance(props, str) else props
     return _strict_json(col)
+
+
+ship_with_tasks(__name__)

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom._tasks import ship_with_tasks
+
 
 def referrer_host(ref: Column | str) -> Column:
     """Lower-cased host of a referrer: the text after the first ``://`` up
@@ -35,3 +37,6 @@ def normalized_url(url: Column | str) -> Column:
     """
     col = F.col(url) if isinstance(url, str) else url
     return _nfc_fold(col)
+
+
+ship_with_tasks(__name__)

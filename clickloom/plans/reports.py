@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import events as ev
 from clickloom.operators import pages as pg
+from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
+from clickloom.operators import profiles as pf
+from clickloom.operators import stored_sets as ss
 from clickloom.plans.sql import bundled_sql, run_sql
 from clickloom.sources import read_table
 
@@ -97,3 +100,62 @@ pages_per_profile_quantiles = _events_report(pg.pages_per_profile_quantiles)
 pages_by_section = _catalog_report(pg.pages_by_section)
 unknown_pages = _catalog_report(pg.unknown_pages)
 unviewed_catalog_pages = _catalog_report(pg.unviewed_catalog_pages)
+
+
+def _updates_report(op):
+    def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return op(raw_events(spark, tables_dir), read_table(spark, tables_dir, "profile_updates"))
+
+    report.__doc__ = op.__doc__
+    report.__name__ = op.__name__
+    return report
+
+
+events_with_profile_asof = _updates_report(pf.events_with_profile_asof)
+pageviews_by_country = _updates_report(pf.pageviews_by_country)
+pageviews_segment_cube = _updates_report(pf.pageviews_segment_cube)
+profile_activity_stats = _events_report(pf.profile_activity_stats)
+
+
+def profile_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest attributes per profile, merged into an empty current-state table."""
+    return pf.merge_current_state(None, read_table(spark, tables_dir, "profile_updates"))
+
+
+def profile_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity interval of every profile attribute version."""
+    return pf.history_intervals(read_table(spark, tables_dir, "profile_updates"))
+
+
+def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "prior_page_sets")
+
+
+def latest_prior_page_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ss.latest_stored_sets(_prior(spark, tables_dir))
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite key, set size and stored_at of every stored page set."""
+    return ss.stored_set_sizes(_prior(spark, tables_dir))
+
+
+def page_set_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages gained and lost per group since the latest stored sets."""
+    return ss.page_set_changes(_prior(spark, tables_dir), pv.page_sets(raw_events(spark, tables_dir)))
+
+
+def page_sets_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stored sets with new page views merged in."""
+    return ss.merge_page_sets(_prior(spark, tables_dir), raw_events(spark, tables_dir))
+
+
+def kv_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish keys that more than one (profile, flag) group would write."""
+    return kvops.key_collisions(page_counts(spark, tables_dir))
+
+
+def kv_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing page counts to 'pageview' would change in kv_records."""
+    records = kvops.kv_records(page_counts(spark, tables_dir), "pageview", "profIsFirst")
+    return kvops.kv_diff(read_table(spark, tables_dir, "kv_records"), records, "pageview")

@@ -1,7 +1,8 @@
-"""Session helpers: the shared work folder and session defaults."""
+"""Session helpers: the shared work folder."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,20 +11,23 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage intermediate tables write below it.  The
-    caller owns the setting; nothing here picks a machine-local folder.
+    Jobs that cut lineage or stage intermediate tables write below it.  On a
+    cluster the caller must set it (HDFS, an object store or a shared
+    mount).  Only a ``local`` master, where driver and executors share one
+    machine, gets a fresh temporary folder when it is unset.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (HDFS, object store or a shared mount)"
-        )
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf and sc.master.startswith("local"):
+            conf = tempfile.mkdtemp(prefix="clickloom-")
+        if not conf:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+            )
+        sc.setCheckpointDir(conf)
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
