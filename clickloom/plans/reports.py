@@ -13,7 +13,9 @@ from clickloom.operators import events as ev
 from clickloom.operators import pages as pg
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
+from clickloom.operators import journeys as jr
 from clickloom.operators import profiles as pf
+from clickloom.operators import sessions as se
 from clickloom.operators import stored_sets as ss
 from clickloom.plans.sql import bundled_sql, run_sql
 from clickloom.sources import read_table
@@ -159,3 +161,13 @@ def kv_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What publishing page counts to 'pageview' would change in kv_records."""
     records = kvops.kv_records(page_counts(spark, tables_dir), "pageview", "profIsFirst")
     return kvops.kv_diff(read_table(spark, tables_dir, "kv_records"), records, "pageview")
+
+
+sessions = _events_report(se.sessions)
+session_summary = _events_report(se.session_summary)
+bounce_rate = _events_report(se.bounce_rate)
+page_transitions = _events_report(se.page_transitions)
+dwell_time = _events_report(se.dwell_time)
+conversion_funnel = _events_report(jr.conversion_funnel)
+weekly_retention = _events_report(jr.weekly_retention)
+campaign_first_touch = _events_report(jr.campaign_first_touch)
