@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators import approx as ap
 from clickloom.operators import events as ev
 from clickloom.operators import pages as pg
 from clickloom.operators import kv as kvops
@@ -171,3 +172,10 @@ dwell_time = _events_report(se.dwell_time)
 conversion_funnel = _events_report(jr.conversion_funnel)
 weekly_retention = _events_report(jr.weekly_retention)
 campaign_first_touch = _events_report(jr.campaign_first_touch)
+
+
+approx_page_reach = _events_report(ap.approx_page_reach)
+approx_pages_per_profile = _events_report(ap.approx_pages_per_profile)
+approx_pages_quantiles = _events_report(ap.approx_pages_quantiles)
+approx_top_pages = _events_report(ap.approx_top_pages)
+sampled_page_sets = _events_report(ap.sampled_page_sets)
