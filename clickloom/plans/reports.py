@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import approx as ap
 from clickloom.operators import events as ev
+from clickloom.operators import graph as gr
 from clickloom.operators import pages as pg
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
@@ -179,3 +180,11 @@ approx_pages_per_profile = _events_report(ap.approx_pages_per_profile)
 approx_pages_quantiles = _events_report(ap.approx_pages_quantiles)
 approx_top_pages = _events_report(ap.approx_top_pages)
 sampled_page_sets = _events_report(ap.sampled_page_sets)
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank over the within-session page transition graph."""
+    return gr.page_rank(se.page_transitions(raw_events(spark, tables_dir)))
+
+
+identity_stitching = _events_report(gr.identity_stitching)
