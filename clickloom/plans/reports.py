@@ -16,6 +16,7 @@ from clickloom.operators import pages as pg
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
 from clickloom.operators import journeys as jr
+from clickloom.operators import learning as ml
 from clickloom.operators import profiles as pf
 from clickloom.operators import sessions as se
 from clickloom.operators import stored_sets as ss
@@ -188,3 +189,12 @@ def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 identity_stitching = _events_report(gr.identity_stitching)
+
+
+def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot score and verdict for every profile, learned from reviewed labels."""
+    return ml.bot_classifier(raw_events(spark, tables_dir), read_table(spark, tables_dir, "profile_labels"))
+
+
+page_clusters = _events_report(ml.page_clusters)
+page_recommendations = _events_report(ml.page_recommendations)
