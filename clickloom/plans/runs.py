@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickloom.functions import utc_date
 from clickloom.operators import kv as kvops
@@ -96,7 +97,7 @@ def parquet_sink_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "partitioned")
     events = read_table(spark, tables_dir, "raw_events").withColumn("event_date", utc_date("received_at"))
     write_parquet(events, out, partition_by=("event_date", "channel"))
-    schema = RAW_EVENTS.add("event_date", "date")
+    schema = T.StructType(RAW_EVENTS.fields + [T.StructField("event_date", T.DateType())])
     return read_parquet(spark, out, schema).select(*schema.fieldNames())
 
 
@@ -159,3 +160,12 @@ def multi_source_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cte_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored run: groups, profiles, total pages and empty sets."""
     return run_sql(spark, bundled_sql("page_set_runs.sql"), {"prior_page_sets": read_table(spark, tables_dir, "prior_page_sets")})
+
+
+def event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest raw events; returns the clean rows stored by date."""
+    from clickloom.plans.ingest import ingest_events, read_clean
+
+    out = run_dir(spark, "ingest")
+    ingest_events(spark, table_path(tables_dir, "raw_events"), out)
+    return read_clean(spark, out)

@@ -84,8 +84,13 @@ def write_parquet(
     run_time: dt.datetime | None = None,
     sources: Iterable[str] = (),
     max_records_per_file: int | None = None,
+    cache: bool = True,
 ) -> WriteReport:
-    """Write ``df`` as Parquet under ``path`` following the module rules."""
+    """Write ``df`` as Parquet under ``path`` following the module rules.
+
+    ``cache=False`` suits a large scan-and-write without aggregation: the
+    empty check reads one row (``isEmpty``), nothing is persisted, and the
+    reported row count comes from the written files' footers."""
     mode = mode.lower()
     if mode not in MODES:
         raise ValueError(f"unknown save mode {mode!r}")
@@ -100,9 +105,9 @@ def write_parquet(
             inputs = []
         check_not_source(target, inputs)
 
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
     try:
-        rows = cached.count()
+        rows = cached.count() if cache else (0 if df.isEmpty() else -1)
         if rows == 0:
             return WriteReport(0, None, False)
         out = cached
@@ -119,9 +124,12 @@ def write_parquet(
         existed = _exists(df, target)
         writer.parquet(target)
         written = not (mode == "ignore" and existed)
+        if rows < 0:
+            rows = df.sparkSession.read.parquet(target).count() if written else 0
         return WriteReport(rows, target if written else None, written)
     finally:
-        cached.unpersist()
+        if cache:
+            cached.unpersist()
 
 
 def _exists(df: DataFrame, path: str) -> bool:
