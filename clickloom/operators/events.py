@@ -3,7 +3,7 @@ property-text quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_field, strict_json_object, utc_date, utc_floor
@@ -20,32 +20,28 @@ EVENT_COLUMNS = [
     "properties",
 ]
 
-# Order that picks one delivery of an event: earliest received_at, then
-# event_time, profile_id, name and properties (NULL last, text in code-point
-# order, which is Spark's UTF-8 byte order).
-def first_delivery_order() -> list:
-    return [
-        F.col("received_at").asc(),
-        F.col("event_time").asc_nulls_last(),
-        F.col("profile_id").asc_nulls_last(),
-        F.col("name").asc_nulls_last(),
-        F.col("properties").asc_nulls_last(),
-        F.col("anonymous_id").asc_nulls_last(),
-        F.col("channel").asc_nulls_last(),
-    ]
+def first_delivery_key() -> Column:
+    """Ordering key of the delivery kept for an event: earliest
+    received_at, then event_time, profile_id, name, properties, then the
+    remaining columns, each NULL last (a NULL flag sorts before each value),
+    text in code-point order (Spark compares UTF-8 bytes)."""
+    parts = [F.col("received_at")]
+    for c in ["event_time", "profile_id", "name", "properties", "anonymous_id", "channel"]:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
 
 
 def event_dedup(events: DataFrame) -> DataFrame:
-    """One row per event_id: its first delivery (see :func:`first_delivery_order`).
-
-    Shuffles once on event_id; an id has only a few deliveries, so no
-    partition is hot."""
-    w = Window.partitionBy("event_id").orderBy(*first_delivery_order())
-    return (
-        events.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    """One row per event_id: its first delivery (see :func:`first_delivery_key`).
+
+    An aggregate (``min_by``) rather than a ranking window: the map side
+    already keeps one delivery per id and task, and no full-row sort is
+    needed.  The shuffle is on event_id, which has only a few deliveries
+    per id, so no partition is hot."""
+    cols = events.columns
+    return events.groupBy("event_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols if c != "event_id"]), first_delivery_key()).alias("_d")
+    ).select(*[F.col("event_id") if c == "event_id" else F.col(f"_d.{c}").alias(c) for c in cols])
 
 
 def event_name_counts(events: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_field, utc_week_start
-from clickloom.operators.joins import broadcast_if_small
 
 FUNNEL = ["pageview", "click", "signup", "purchase"]
 
@@ -21,7 +20,8 @@ def conversion_funnel(events: DataFrame, steps: list[str] | None = None) -> Data
     Step 1 is reached at a profile's earliest event of the first kind; step
     k+1 at its earliest event of the next kind at or after the time step k
     was reached.  Each step is one join of that kind's events with the
-    previous step's per-profile time (one row per profile) and a min."""
+    previous step's per-profile time (one row per profile) and a min; AQE
+    broadcasts the per-profile side when its runtime size is small."""
     steps = steps or FUNNEL
     timed = _timed(events).select("profile_id", "name", "event_time")
     reached = (
@@ -33,7 +33,7 @@ def conversion_funnel(events: DataFrame, steps: list[str] | None = None) -> Data
         prev = reached.select("profile_id", F.col(f"t{i - 1}").alias("_t")).where(F.col("_t").isNotNull())
         hit = (
             timed.where(F.col("name") == step)
-            .join(broadcast_if_small(prev), "profile_id")
+            .join(prev, "profile_id")
             .where(F.col("event_time") >= F.col("_t"))
             .groupBy("profile_id")
             .agg(F.min("event_time").alias(f"t{i}"))
@@ -60,7 +60,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     return (
         joined.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
         .agg(F.count(F.lit(1)).alias("profiles"))
-        .join(broadcast_if_small(sizes), "cohort_week")
+        .join(sizes, "cohort_week")
     )
 
 

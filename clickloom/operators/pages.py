@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_field, normalized_url, referrer_host
-from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.joins import small_enough
 from clickloom.operators.pageviews import FLAG, PAGE_VIEWS_SQL as _PV, URL, page_view_fields
 
 
@@ -49,7 +49,10 @@ def first_entry_pages(events: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _catalog_urls(site_pages: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(site_pages.select("page_url", *cols).distinct())
+    """Distinct catalog urls (with ``cols``), broadcast when the catalog
+    table itself passes the size check."""
+    urls = site_pages.select("page_url", *cols).distinct()
+    return F.broadcast(urls) if small_enough(site_pages) else urls
 
 
 def pages_by_section(events: DataFrame, site_pages: DataFrame) -> DataFrame:
@@ -81,16 +84,20 @@ def unviewed_catalog_pages(events: DataFrame, site_pages: DataFrame) -> DataFram
     The viewed urls are first cut down to those in the catalog (a semi join
     against the small catalog), so the anti join at the end pairs two
     catalog-sized tables instead of shuffling every viewed url."""
-    catalog = _catalog_urls(site_pages)
+    small = small_enough(site_pages)
+    catalog = site_pages.select("page_url").distinct()
+    catalog = F.broadcast(catalog) if small else catalog
     reached = (
         _viewed(events)
         .select(URL)
         .join(catalog, F.col(URL) == F.col("page_url"), "left_semi")
         .distinct()
     )
-    return site_pages.join(
-        broadcast_if_small(reached), F.col("page_url") == F.col(URL), "left_anti"
-    ).select("page_id", "page_url", "section")
+    # ``reached`` holds catalog urls only, so the catalog's size bounds it.
+    reached = F.broadcast(reached) if small else reached
+    return site_pages.join(reached, F.col("page_url") == F.col(URL), "left_anti").select(
+        "page_id", "page_url", "section"
+    )
 
 
 def referrer_domains(events: DataFrame) -> DataFrame:
@@ -110,16 +117,18 @@ def referrer_domains(events: DataFrame) -> DataFrame:
 def url_case_variants(events: DataFrame) -> DataFrame:
     """Groups of viewed urls equal after trimming, NFC and lower-casing.
 
-    Normalisation runs once per distinct url.  Only urls of groups with two
-    or more variants are joined back to their events."""
+    Normalisation runs once per distinct url.  Groups are counted with a
+    window over the distinct urls, not a join on the normalised text, so
+    no filter on the helper's output can be pushed below the de-duplication
+    and make it run once per event; only urls of groups with two or more
+    variants are joined back to their events, on the url itself."""
     views = _viewed(events, "event_id").select(URL, "event_id")
     urls = views.select(URL).distinct().withColumn("norm_url", normalized_url(URL))
-    multi = (
-        urls.groupBy("norm_url")
-        .agg(F.count(F.lit(1)).alias("variants"))
-        .where(F.col("variants") >= 2)
+    members = (
+        urls.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("norm_url")))
+        .where(F.col("_n") >= 2)
+        .select(URL, "norm_url")
     )
-    members = urls.join(multi, "norm_url", "left_semi")
     return (
         views.join(members, URL)
         .groupBy("norm_url")

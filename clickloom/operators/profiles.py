@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import utc_date
-from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.joins import DEFAULT_BROADCAST_ROWS, small_enough
 from clickloom.operators.pageviews import URL, is_pageview, with_page_fields
 
 ATTRS = ["country", "plan", "locale"]
@@ -101,8 +101,12 @@ def attach_asof(
             ).alias("_bucket"),
         )
     )
+    # Intervals are at most updates x (buckets spanned by the facts); the
+    # size check reads the base table, not the derived intervals.
+    if small_enough(updates, DEFAULT_BROADCAST_ROWS // 16):
+        intervals = F.broadcast(intervals)
     matched = facts.withColumn("_fb", bucket(F.col(time_col))).join(
-        broadcast_if_small(intervals),
+        intervals,
         (F.col("profile_id") == F.col("_pid"))
         & (F.col("_fb") == F.col("_bucket"))
         & (F.col(time_col) >= F.col("valid_from"))
@@ -123,7 +127,9 @@ def _views_with_state(events: DataFrame, updates: DataFrame, *cols: str) -> Data
         F.col("profile_id").alias("_pid"), *[F.col(c) for c in cols]
     )
     views = with_page_fields(events.where(is_pageview())).select("event_id", "profile_id", "channel")
-    return views.join(broadcast_if_small(state), F.col("profile_id") == F.col("_pid"), "left").drop("_pid")
+    if small_enough(updates):
+        state = F.broadcast(state)
+    return views.join(state, F.col("profile_id") == F.col("_pid"), "left").drop("_pid")
 
 
 def pageviews_by_country(events: DataFrame, updates: DataFrame) -> DataFrame:

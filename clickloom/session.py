@@ -34,3 +34,4 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the shared folder, unique to one run."""
     return f"{shared_dir(spark)}/clickloom/{label}-{uuid.uuid4().hex[:12]}"
+
