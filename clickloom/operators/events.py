@@ -3,7 +3,7 @@ property-text quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_field, strict_json_object, utc_date, utc_floor
@@ -31,14 +31,20 @@ def first_delivery_key() -> Column:
     return F.struct(*parts)
 
 
-def event_dedup(events: DataFrame) -> DataFrame:
+def event_dedup(events: DataFrame, method: str = "aggregate") -> DataFrame:
     """One row per event_id: its first delivery (see :func:`first_delivery_key`).
 
-    An aggregate (``min_by``) rather than a ranking window: the map side
-    already keeps one delivery per id and task, and no full-row sort is
-    needed.  The shuffle is on event_id, which has only a few deliveries
-    per id, so no partition is hot."""
+    ``aggregate`` (``min_by`` per id) lets the map side drop exact copies
+    that arrive together before the shuffle; ``window`` (rank 1 per id)
+    sorts once and streams the rows on, which is cheaper when the next
+    step re-partitions anyway.  Both shuffle on event_id, which has only a
+    few deliveries per id, so no partition is hot."""
     cols = events.columns
+    if method == "window":
+        w = Window.partitionBy("event_id").orderBy(first_delivery_key())
+        return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    if method != "aggregate":
+        raise ValueError(f"unknown method {method!r}")
     return events.groupBy("event_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols if c != "event_id"]), first_delivery_key()).alias("_d")
     ).select(*[F.col("event_id") if c == "event_id" else F.col(f"_d.{c}").alias(c) for c in cols])

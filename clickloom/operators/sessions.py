@@ -39,7 +39,7 @@ def session_events(raw: DataFrame) -> DataFrame:
     """Events eligible for sessions: profile and event_time present, one
     row per event_id (its first delivery), with the page-view url."""
     present = raw.where(F.col("profile_id").isNotNull() & F.col("event_time").isNotNull())
-    return event_dedup(present).select(
+    return event_dedup(present, method="window").select(
         "profile_id",
         "event_id",
         "event_time",
