@@ -169,3 +169,28 @@ def event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "ingest")
     ingest_events(spark, table_path(tables_dir, "raw_events"), out)
     return read_clean(spark, out)
+
+
+def page_sets_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored page sets (the latest run of each group in prior_page_sets)
+    upserted with page views from raw_events; returns the merged table."""
+    from clickloom.operators.stored_sets import latest_stored_sets
+    from clickloom.plans.jobs import upsert_page_sets
+    from clickloom.sinks.versions import read_latest, write_next
+
+    root = run_dir(spark, "page_set_store")
+    write_next(latest_stored_sets(read_table(spark, tables_dir, "prior_page_sets")), root)
+    upsert_page_sets(spark, root, read_table(spark, tables_dir, "raw_events"))
+    return read_latest(spark, root, PRIOR_PAGE_SETS).select(*PAGE_SETS.fieldNames())
+
+
+def profile_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """profile_updates merged into an empty current-state table, read back."""
+    from clickloom.operators.profiles import STATE_COLUMNS
+    from clickloom.plans.jobs import upsert_current_state
+    from clickloom.sinks.versions import read_latest
+    from clickloom.sources.schemas import PROFILE_UPDATES
+
+    root = run_dir(spark, "current_state")
+    upsert_current_state(spark, root, read_table(spark, tables_dir, "profile_updates"))
+    return read_latest(spark, root, PROFILE_UPDATES).select(*STATE_COLUMNS)

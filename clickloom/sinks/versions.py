@@ -1,0 +1,48 @@
+"""Versioned Parquet tables for upserts.
+
+An upsert reads the current version and writes the merged result as the
+next one (``<root>/version=<n>``), so it never overwrites the data it is
+reading, and readers always see a complete version: a version counts once
+its ``_SUCCESS`` marker exists.  Earlier versions stay until the owner
+removes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from clickloom.sinks.parquet import WriteReport, write_parquet
+
+
+def _versions(root: str) -> list[int]:
+    from pyarrow import fs
+
+    uri = root if "://" in root else "file://" + (root[5:] if root.startswith("file:") else root)
+    filesystem, inner = fs.FileSystem.from_uri(uri)
+    found = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    out = []
+    for info in found:
+        if info.type == fs.FileType.Directory and info.base_name.startswith("version="):
+            marker = filesystem.get_file_info(f"{info.path}/_SUCCESS")
+            if marker.type == fs.FileType.File:
+                out.append(int(info.base_name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_path(root: str) -> str | None:
+    found = _versions(root.rstrip("/"))
+    return f"{root.rstrip('/')}/version={found[-1]:06d}" if found else None
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The current version, or None when the table has none yet."""
+    path = latest_path(root)
+    return spark.read.schema(schema).parquet(path) if path else None
+
+
+def write_next(df: DataFrame, root: str, num_files: int | None = None) -> WriteReport:
+    """Store ``df`` as the next version.  An empty result writes nothing."""
+    found = _versions(root.rstrip("/"))
+    nxt = (found[-1] + 1) if found else 1
+    return write_parquet(df, f"{root.rstrip('/')}/version={nxt:06d}", mode="error", num_files=num_files)
