@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import json_field, strict_json_object, utc_date, utc_floor
-from clickloom.operators.pageviews import FLAG, URL, is_pageview, page_view_fields
+from clickloom.operators.pageviews import FLAG, PAGE_VIEWS_SQL, URL, is_pageview, page_view_fields
 
 EVENT_COLUMNS = [
     "event_id",
@@ -227,3 +227,23 @@ FROM (
   FROM raw_events) AS r
 """
 
+
+_STRICT_OBJECT = "json_valid(properties) AND CASE WHEN json_valid(properties) THEN json_type(properties) = 'OBJECT' ELSE false END"
+
+MALFORMED_PROPERTIES_SQL = f"""
+SELECT * FROM raw_events WHERE properties IS NOT NULL AND NOT ({_STRICT_OBJECT})
+"""
+
+PROPERTY_KEY_INVENTORY_SQL = f"""
+WITH v AS (SELECT row_number() OVER () AS rid, properties FROM raw_events
+           WHERE properties IS NOT NULL AND {_STRICT_OBJECT}),
+k AS (SELECT DISTINCT rid, properties, unnest(json_keys(properties)) AS json_key FROM v)
+SELECT json_key, count(*) AS rows,
+       count(*) FILTER (WHERE json_type(properties, '$."' || json_key || '"') = 'NULL') AS null_rows
+FROM k GROUP BY json_key
+"""
+
+FLAG_VALUE_COUNTS_SQL = f"""
+SELECT pageIsFirstEntry, count(*) AS rows, count(DISTINCT profile_id) AS profiles
+FROM ({PAGE_VIEWS_SQL}) AS pv GROUP BY pageIsFirstEntry
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import composite_key
-from clickloom.operators.pageviews import FLAG, GROUP, URL, distinct_visits
+from clickloom.operators.pageviews import FLAG, GROUP, PAGE_SETS_SQL as _SETS, URL, distinct_visits
 
 
 def latest_stored_sets(stored: DataFrame) -> DataFrame:
@@ -88,3 +88,29 @@ SELECT stored_at, count(*) AS groups, count(DISTINCT profile_id) AS profiles,
        CAST(sum(len(page_set)) AS BIGINT) AS total_pages, count(*) FILTER (WHERE len(page_set) = 0) AS empty_sets
 FROM prior_page_sets GROUP BY stored_at
 """
+
+_LATEST = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY profile_id, pageIsFirstEntry ORDER BY stored_at DESC) AS rn
+               FROM prior_page_sets) AS p WHERE rn = 1
+"""
+
+PAGE_SET_CHANGES_SQL = f"""
+WITH o AS ({_LATEST}), n AS ({_SETS})
+SELECT CASE WHEN n.page_set IS NOT NULL THEN n.profile_id ELSE o.profile_id END AS profile_id,
+       CASE WHEN n.page_set IS NOT NULL THEN n.pageIsFirstEntry ELSE o.pageIsFirstEntry END AS pageIsFirstEntry,
+       list_sort(list_distinct(list_filter(coalesce(n.page_set, []), lambda x: NOT list_contains(coalesce(o.page_set, []), x)))) AS added,
+       list_sort(list_distinct(list_filter(coalesce(o.page_set, []), lambda x: NOT list_contains(coalesce(n.page_set, []), x)))) AS removed
+FROM o FULL OUTER JOIN n
+  ON o.profile_id IS NOT DISTINCT FROM n.profile_id AND o.pageIsFirstEntry IS NOT DISTINCT FROM n.pageIsFirstEntry
+WHERE len(list_filter(coalesce(n.page_set, []), lambda x: NOT list_contains(coalesce(o.page_set, []), x))) > 0
+   OR len(list_filter(coalesce(o.page_set, []), lambda x: NOT list_contains(coalesce(n.page_set, []), x))) > 0
+"""
+
+PAGE_SETS_INCREMENTAL_SQL = f"""
+WITH o AS ({_LATEST}), n AS ({_SETS})
+SELECT CASE WHEN n.page_set IS NOT NULL THEN n.profile_id ELSE o.profile_id END AS profile_id,
+       CASE WHEN n.page_set IS NOT NULL THEN n.pageIsFirstEntry ELSE o.pageIsFirstEntry END AS pageIsFirstEntry,
+       list_sort(list_distinct(list_concat(coalesce(o.page_set, []), coalesce(n.page_set, [])))) AS page_set
+FROM o FULL OUTER JOIN n
+  ON o.profile_id IS NOT DISTINCT FROM n.profile_id AND o.pageIsFirstEntry IS NOT DISTINCT FROM n.pageIsFirstEntry
+"""

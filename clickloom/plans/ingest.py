@@ -66,3 +66,11 @@ def read_clean(spark: SparkSession, target: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Quarantined rows with the reason each was rejected."""
     return read_parquet(spark, f"{target.rstrip('/')}/status=quarantine", STORED)
+
+
+# DuckDB statement stating which rows an ingest keeps as clean.
+CLEAN_EVENTS_SQL = """
+SELECT *, CAST(received_at AS DATE) AS event_date FROM raw_events
+WHERE properties IS NOT NULL AND json_valid(properties)
+  AND CASE WHEN json_valid(properties) THEN json_type(properties) = 'OBJECT' ELSE false END
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from clickloom.functions import utc_date
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
+from clickloom.operators.pageviews import PAGE_SETS_SQL as PV_PAGE_SETS_SQL, PAGE_VIEWS_SQL
 from clickloom.plans.jobs import ParquetTarget, pageview_publish as publish_job, read_page_sets, run_job, store_page_sets
 from clickloom.plans.sql import bundled_sql, bundled_sql_path, run_sql
 from clickloom.session import run_dir
@@ -194,3 +195,23 @@ def profile_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "current_state")
     upsert_current_state(spark, root, read_table(spark, tables_dir, "profile_updates"))
     return read_latest(spark, root, PROFILE_UPDATES).select(*STATE_COLUMNS)
+
+
+# DuckDB statements stating what the job runs above return, used to test them.
+SAVE_MODES_APPEND_SQL = """
+SELECT * FROM prior_page_sets WHERE stored_at = (SELECT min(stored_at) FROM prior_page_sets)
+UNION ALL
+SELECT * FROM prior_page_sets WHERE stored_at = (SELECT max(stored_at) FROM prior_page_sets)
+"""
+
+SNAPSHOT_PAGE_SETS_SQL = f"SELECT '202612010830' AS snapshot, * FROM ({PV_PAGE_SETS_SQL}) AS s"
+
+PARTITIONED_EVENTS_SQL = "SELECT *, CAST(received_at AS DATE) AS event_date FROM raw_events"
+
+VIEWS_BY_BOT_AND_CATALOG_SQL = f"""
+SELECT l.is_bot, c.page_url IS NOT NULL AS in_catalog, count(*) AS views
+FROM ({PAGE_VIEWS_SQL}) AS v
+LEFT JOIN profile_labels l ON v.profile_id = l.profile_id
+LEFT JOIN (SELECT DISTINCT page_url FROM site_pages) AS c ON v.pageUrl = c.page_url
+GROUP BY 1, 2
+"""
