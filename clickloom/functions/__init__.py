@@ -5,6 +5,7 @@ from clickloom.functions.keys import composite_key
 from clickloom.functions.time import (
     utc_date,
     utc_floor,
+    utc_hour,
     utc_week_start,
 )
 from clickloom.functions.urls import normalized_url, referrer_host
@@ -17,5 +18,6 @@ __all__ = [
     "strict_json_object",
     "utc_date",
     "utc_floor",
+    "utc_hour",
     "utc_week_start",
 ]
