@@ -263,3 +263,29 @@ SELECT CAST(coalesce(max(total), 0) AS BIGINT) AS profiles,
        CAST(max(n) AS BIGINT) AS max_pages
 FROM r
 """
+
+
+def retired_page_views(events: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Page views that reached a catalog page at or after its retirement:
+    stale links still sending visitors.  One row per retired catalog page
+    with such views: distinct events, distinct profiles and the last view
+    time.  Urls match exactly; views without an event_time are left out."""
+    small = small_enough(site_pages)
+    retired = site_pages.where(F.col("retired_at").isNotNull()).select("page_id", "page_url", "retired_at")
+    retired = F.broadcast(retired) if small else retired
+    views = _viewed(events, "event_id", "event_time").where(F.col("event_time").isNotNull())
+    hits = views.join(retired, (F.col(URL) == F.col("page_url")) & (F.col("event_time") >= F.col("retired_at")))
+    return hits.groupBy("page_id", "page_url", "retired_at").agg(
+        F.count_distinct("event_id").alias("views"),
+        F.count_distinct("profile_id").alias("profiles"),
+        F.max("event_time").alias("last_view"),
+    )
+
+
+RETIRED_PAGE_VIEWS_SQL = f"""
+SELECT s.page_id, s.page_url, s.retired_at, count(DISTINCT pv.event_id) AS views,
+       count(DISTINCT pv.profile_id) AS profiles, max(pv.event_time) AS last_view
+FROM ({_PV}) AS pv JOIN site_pages s ON pv.pageUrl = s.page_url
+WHERE s.retired_at IS NOT NULL AND pv.event_time IS NOT NULL AND pv.event_time >= s.retired_at
+GROUP BY s.page_id, s.page_url, s.retired_at
+"""

@@ -198,3 +198,6 @@ def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 page_clusters = _events_report(ml.page_clusters)
 page_recommendations = _events_report(ml.page_recommendations)
+
+
+retired_page_views = _catalog_report(pg.retired_page_views)

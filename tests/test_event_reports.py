@@ -23,6 +23,7 @@ CASES = [
     (reports.url_case_variants, pg.URL_CASE_VARIANTS_SQL),
     (reports.first_entry_conflicts, pg.FIRST_ENTRY_CONFLICTS_SQL),
     (reports.pages_per_profile_quantiles, pg.PAGES_PER_PROFILE_QUANTILES_SQL),
+    (reports.retired_page_views, pg.RETIRED_PAGE_VIEWS_SQL),
 ]
 
 
