@@ -1,11 +1,9 @@
 """Graph jobs as iterated DataFrame joins and aggregations.
 
 Both algorithms keep one row per node in a DataFrame and update it with a
-join over the edge table and a grouped aggregate per round.  A round reads
-the previous round's table more than once, so every round's result is
-checkpointed to the session's shared folder (``spark.checkpoint.dir``):
-that keeps each round's plan small and means a lost executor recomputes
-at most one round.
+join over the edge table and a grouped aggregate per round.  Results are
+checkpointed to the session's shared folder (``spark.checkpoint.dir``),
+which keeps plans small and bounds what a lost executor recomputes.
 """
 
 from __future__ import annotations
@@ -30,18 +28,24 @@ def page_rank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_rounds: int = 300,
+    checkpoint_every: int = 8,
 ) -> DataFrame:
     """Weighted PageRank: ``rank(v) = (1-d)/N + d * (sum over u->v of
     rank(u) * w(u,v) / W(u) + sum over dangling d' of rank(d')/N)``.
 
     Nodes are every endpoint of an edge; ranks sum to 1.  Rounds stop when
-    the L1 change falls below ``tol``.  The dangling mass of each round is
-    computed with the round's convergence check, in the same action.
+    the L1 change falls below ``tol``.
+
+    Each round is one join of the rank table with the link table, which
+    also holds a zero-weight self link per node to carry the node's own row
+    through, and one aggregate per target node; the rank table is read
+    once per round, so persisting it is enough and a reliable checkpoint
+    every ``checkpoint_every`` rounds cuts the lineage.  The L1 change and
+    the dangling mass for the next round come from one small action.
     """
     spark = edges.sparkSession
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
-    links = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")).persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (
         e.select(F.col("u").alias("node"))
         .union(e.select(F.col("v").alias("node")))
@@ -53,25 +57,37 @@ def page_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "pageUrl string, rank double")
+    links = (
+        e.join(out_w, "u")
+        .select("u", "v", (F.col("w") / F.col("w_out")).alias("p"), F.lit(False).alias("self"))
+        .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("self")))
+    )
+    links = _keep(links)
     ranks = _keep(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    kept = [ranks]
     for round_no in range(1, max_rounds + 1):
-        contrib = (
-            links.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
-            .groupBy("v")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (
-            ranks.select("node", "dangling", F.col("rank").alias("old"))
-            .join(contrib, F.col("node") == F.col("v"), "left")
+            links.join(ranks.select(F.col("node").alias("u"), "rank", "dangling"), "u")
+            .groupBy(F.col("v").alias("node"))
+            .agg(
+                F.sum(F.when(~F.col("self"), F.col("rank") * F.col("p"))).alias("c"),
+                F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+                F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling"),
+            )
             .select("node", "dangling", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         )
-        new = _keep(new)
+        new = _keep(new) if round_no % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
         ).first()
+        kept.append(new)
+        if round_no % checkpoint_every == 0:
+            for df in kept[:-1]:
+                df.unpersist()
+            kept = kept[-1:]
         ranks = new.drop("old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
