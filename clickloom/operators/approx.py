@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.pageviews import FLAG, GROUP, URL, page_sets, page_view_fields
+from clickloom.operators.pageviews import URL, page_sets, page_view_fields
 
 # log2 of the HLL register count: 2^14 registers give about 0.8% relative
 # standard error, so 10% is more than ten standard errors away.

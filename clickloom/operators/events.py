@@ -20,6 +20,7 @@ EVENT_COLUMNS = [
     "properties",
 ]
 
+
 def first_delivery_key() -> Column:
     """Ordering key of the delivery kept for an event: earliest
     received_at, then event_time, profile_id, name, properties, then the
