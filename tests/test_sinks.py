@@ -217,3 +217,15 @@ def test_two_stage_job_republishes_stored_sets_after_empty_run(spark, scratch):
     assert store_rows(spark, store) == first
     nothing = pageview_publish(spark, events.limit(0), ParquetTarget(f"{scratch}/none"), FileKVStore(f"{scratch}/kv7"))
     assert nothing.publish.sent == 0
+
+
+def test_retried_task_leaves_one_copy(spark, scratch):
+    store = FileKVStore(f"{scratch}/kv_retry")
+    # A task that is run twice (a retry) writes the same file name again.
+    for _ in range(2):
+        w = store.writer(run_id=7, partition_id=3, kind="put")
+        w.replace_many([("pageview:a_true", {"size": "1"}), ("pageview:b_false", {"size": "2"})])
+        w.close()
+    files = data_files(f"{scratch}/kv_retry")
+    assert len(files) == 1
+    assert store_rows(spark, store) == {"pageview:a_true": {"size": "1"}, "pageview:b_false": {"size": "2"}}
