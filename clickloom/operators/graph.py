@@ -95,52 +95,69 @@ def page_rank(
     return ranks.select(F.col("node").alias("pageUrl"), "rank")
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100) -> DataFrame:
-    """Label every ``a`` node of a bipartite graph with the smallest ``a``
-    id of its connected component.
-
-    Each round moves labels a -> b -> a (min over neighbours) and then
-    short-cuts every label to its own label's label, which halves chain
-    lengths, so rounds grow with the log of the component diameter.  Stops
-    when no label changes.  Returns ``node, label`` for every ``a`` value of
-    ``edges`` (rows with a NULL ``b`` still bring their ``a`` node)."""
-    spark = edges.sparkSession
-    links = (
-        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-        .select(F.col(a).alias("x"), F.col(b).alias("y"))
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 100) -> DataFrame:
+    """Component label of every node of an undirected graph.
+
+    ``edges`` links node ``a`` with node ``b`` (one id type; NULL ends and
+    self links are ignored).  Returns ``node, label`` for every node with a
+    link, where ``label`` is the smallest id of its component.
+
+    Alternates two star steps: each node's larger neighbours, then its
+    smaller ones, are linked to the smallest id around it.  A component of
+    any shape becomes one star in a logarithmic number of rounds.  Each
+    round moves one row per link, with a grouped minimum taken before the
+    shuffle, so a hub's neighbours never meet in one task.  Rounds end only
+    when no link changes; reaching ``max_rounds`` first raises.
+    """
+    links = _keep(
+        edges.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
         .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    labels = (
-        edges.where(F.col(a).isNotNull()).select(F.col(a).alias("node")).distinct()
-        .withColumn("label", F.col("node"))
-    )
-    labels = _keep(labels)
-    for round_no in range(1, max_rounds + 1):
-        y_label = links.join(labels.select(F.col("node").alias("x"), "label"), "x").groupBy("y").agg(F.min("label").alias("yl"))
-        x_best = links.join(y_label, "y").groupBy("x").agg(F.min("yl").alias("xl"))
-        moved = labels.join(x_best, F.col("node") == F.col("x"), "left").select(
-            "node", F.least("label", F.coalesce("xl", "label")).alias("label")
-        )
-        hop = moved.select(F.col("node").alias("l_node"), F.col("label").alias("l_label"))
-        jumped = moved.join(hop, F.col("label") == F.col("l_node"), "left").select(
-            "node", F.least("label", F.coalesce("l_label", "label")).alias("label")
-        )
-        new = _keep(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    links.unpersist()
-    return labels
+    seen = _fingerprint(links)
+    for _ in range(max_rounds):
+        links = _keep(_small_star(_large_star(links)))
+        now = _fingerprint(links)
+        if now == seen:
+            roots = links.select(F.col("lo").alias("node")).distinct()
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("label")).union(
+                roots.select("node", F.col("node").alias("label"))
+            )
+        seen = now
+    raise RuntimeError(f"components still changing after {max_rounds} rounds")
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    around = links.select(F.col("hi").alias("x"), F.col("lo").alias("y")).union(links.select("lo", "lo"))
+    least = around.groupBy("x").agg(F.min("y").alias("m"))
+    return links.join(least, F.col("lo") == F.col("x")).select("hi", F.col("m").alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m"))
+    moved = links.join(least, F.col("hi") == F.col("x")).where(F.col("lo") != F.col("m"))
+    return moved.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).union(least.select("x", "m")).distinct()
 
 
 def identity_stitching(events: DataFrame) -> DataFrame:
     """Profiles joined through shared device ids, any chain length: each
     profile's person_id (smallest profile_id in its component) and the
     number of profiles in that component."""
-    labels = connected_components(events.select("profile_id", "anonymous_id"), "profile_id", "anonymous_id")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("profiles"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("profile_id"), F.col("label").alias("person_id"), "profiles"
+    # Profiles sort before devices, so the smallest id of a component is a profile.
+    profile, device = F.concat(F.lit("p"), "profile_id"), F.concat(F.lit("q"), "anonymous_id")
+    labels = connected_components(events.select(profile.alias("a"), device.alias("b")))
+    labels = labels.where(F.col("node").startswith("p")).select(
+        F.expr("substring(node, 2)").alias("profile_id"), F.expr("substring(label, 2)").alias("label")
+    )
+    people = (
+        events.where(F.col("profile_id").isNotNull()).select("profile_id").distinct()
+        .join(labels, "profile_id", "left")
+        .select("profile_id", F.coalesce("label", "profile_id").alias("person_id"))
     )
+    people = _keep(people)
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("profiles"))
+    return people.join(sizes, "person_id").select("profile_id", "person_id", "profiles")

@@ -62,12 +62,18 @@ def test_components_match_union_find(spark, data_dir):
     assert got == want
 
 
-def test_long_chain_converges(spark):
-    # Made-up chain p0 - a0 - p1 - a1 - ... of 40 profiles.
-    rows = []
-    for i in range(40):
-        rows.append((f"p{i:02d}", f"a{i:02d}"))
-        rows.append((f"p{i + 1:02d}", f"a{i:02d}"))
+def test_long_chain_with_shuffled_ids_is_one_person(spark):
+    # Made-up chain of 2,000 profiles, each sharing a device with the next, ids in random order.
+    ids = np.random.default_rng(5).permutation(2000)
+    rows = [(f"p{ids[i + step]:04d}", f"a{i:04d}") for i in range(1999) for step in (0, 1)]
     df = spark.createDataFrame(rows, "profile_id string, anonymous_id string")
     got = {r.profile_id: (r.person_id, r.profiles) for r in gr.identity_stitching(df).collect()}
-    assert set(got.values()) == {("p00", 41)}
+    assert len(got) == 2000
+    assert set(got.values()) == {("p0000", 2000)}
+
+
+def test_components_raise_at_the_cap(spark):
+    # Made-up chain that needs more than one round.
+    df = spark.createDataFrame([(i, i + 1) for i in range(50)], "a bigint, b bigint")
+    with pytest.raises(RuntimeError):
+        gr.connected_components(df, max_rounds=1)
