@@ -7,10 +7,19 @@ and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.llm.near_duplicates import near_duplicates
+from clickloom.llm.packing import encoded_pieces, pack
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle-set size and near-duplicate component of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 1024 tokens, with a
+    checksum of its token ids."""
+    pieces = encoded_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
