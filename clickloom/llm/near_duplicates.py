@@ -11,21 +11,23 @@ finds those links with partition-and-enumerate signatures:
   that differ touch at most ``k`` ranges, so with ``m > k`` some range holds
   the same shingles in both sets.  The contents of each non-empty range are
   one signature.  For large bands ``m`` is smaller than ``k``: two linked
-  sets then still agree on about ``SURE`` ranges on average, and miss each
-  other with a probability of about ``exp(-SURE)``.
+  sets then still agree on about ``SURE`` ranges on average.
+* A set leaves out the signatures that most other sets share, as many as it
+  can spare and still meet every set it could link with.  In large bands that
+  holds but for a probability of ``exp(-MISS)``, for pairs right at the
+  threshold.  Passages that many unlike documents hold so bring few
+  comparisons.
 * Sets with an equal signature are compared exactly, first with one centre
-  per signature, so a group of thousands of copies costs one comparison
+  per signature, so a group of thousands of copies costs a few comparisons
   each.  Then sets that share a signature but are not yet in one component
-  are compared with each other.  Signatures of passages that many unlike
-  documents share are skipped for sets that have enough other signatures to
-  meet every possible partner.
+  are compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, exp, log
+from math import ceil, exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +44,9 @@ ship_with_tasks(__name__)
 WIDTH = 5
 PERCENT = 80
 # Linked sets of a large band agree on this many ranges on average, at least.
-SURE = 30
-# What is left of SURE when hot signatures are skipped, at least.
-SURE_WITHOUT_HOT = 22
-# A signature is hot when sets of more than so many components share it.
-HOT = 32
+SURE = 42
+# A linked pair of a large band agrees on fewer ranges than a set can spare with a probability of exp(-MISS) at most.
+MISS = 16
 
 
 @lru_cache(maxsize=None)
@@ -82,8 +82,8 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Band, number of hot signatures the set can do without (negative: none)
-    and signatures, for each band of the set's size."""
+    """Band, number of signatures the set can spare (negative: none) and
+    signatures, for each band of the set's size."""
     size = len(shingles)
     for number, high, ranges in _bands(size, percent):
         place = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
@@ -91,8 +91,8 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, n
         salt = mix(np.array([number + 1], np.uint64))
         found = mix(np.add.reduceat(shingles, cuts) * BASE + place[cuts] + salt)
         apart = int((size + min(100 * size / percent, high)) * (100 - percent) / (100 + percent) + 1e-9)
-        enough = min(apart + 1, ceil(SURE_WITHOUT_HOT / exp(apart * log(1 - 1 / ranges))))
-        spare = len(found) - enough
+        agreeing = len(found) * exp(apart * log(1 - 1 / ranges))
+        spare = max(len(found) - apart - 1, int(agreeing - sqrt(2 * MISS * agreeing)) if agreeing > 2 * MISS else -1)
         if spare < 0:
             # Too few non-empty ranges to be sure of a common one: two such sets meet on any common shingle.
             found = np.concatenate((found, mix(shingles + salt)))
@@ -113,18 +113,18 @@ def _document_keys(width: int):
     return run
 
 
-SIGNATURES = "sig bigint, set_key bigint, band int, spare int, centre bigint"
+SIGNATURES = "sig bigint, set_key bigint, band tinyint, spare int, met tinyint"
 
 
 def _signature_rows(width: int, percent: int):
-    """One row per set and signature.  Sets of a batch that share a signature
-    name its first set as their ``centre``, so that only that one has to meet
-    the sets of other batches."""
+    """One row per set and signature.  ``met`` is 0 unless sets of the batch
+    share the signature, then 1 for the first and 2 for the others.  Only the
+    first has to meet the sets of other batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            sigs, keys, bands, spares, counts = [], [], [], [], []
+            sigs, keys, bands, spares = [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 if not len(shingles) or (key := set_key(shingles)) in seen:
                     continue
@@ -134,40 +134,79 @@ def _signature_rows(width: int, percent: int):
                     keys.append(key)
                     bands.append(band)
                     spares.append(spare)
-                    counts.append(len(found))
             if not sigs:
                 continue
+            counts = [len(found) for found in sigs]
             sig = np.concatenate(sigs).view(np.int64)
-            key = np.repeat(np.array(keys, np.int64), counts)
             order = np.argsort(sig, kind="stable")
-            ranked = sig[order]
-            fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-            first = np.flatnonzero(fresh)
-            group = np.cumsum(fresh) - 1
-            crowded = np.diff(np.append(first, len(sig)))[group] > 1
+            repeats = np.concatenate(([False], np.diff(sig[order]) == 0, [False]))
+            met = np.empty(len(sig), np.int8)
+            met[order] = np.where(repeats[:-1], 2, repeats[1:])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ranked),
-                    pa.array(key[order]),
-                    pa.array(np.repeat(np.array(bands, np.int32), counts)[order]),
-                    pa.array(np.repeat(np.array(spares, np.int32), counts)[order]),
-                    pa.array(key[order][first][group], mask=~crowded),
+                    pa.array(sig),
+                    pa.array(np.repeat(np.array(keys, np.int64), counts)),
+                    pa.array(np.repeat(np.array(bands, np.int8), counts)),
+                    pa.array(np.repeat(np.array(spares, np.int32), counts)),
+                    pa.array(met),
                 ],
-                ["sig", "set_key", "band", "spare", "centre"],
+                ["sig", "set_key", "band", "spare", "met"],
             )
 
     return run
 
 
+def _shared_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Sets by signature, for the signatures through which a set must meet
+    others.
+
+    A set can do without its ``spare`` most shared signatures: of the ranges
+    that two linked sets agree on, both then still keep the least shared one.
+    What remains of most sets are signatures that no other set has.
+    """
+    # Sets that have met are spread out, so a passage in every document fills no task.
+    meeting = Window.partitionBy("sig", F.when(F.col("met") == 2, F.pmod("set_key", F.lit(1024)))).orderBy("set_key")
+    shared = (
+        texts.mapInArrow(_signature_rows(width, percent), SIGNATURES)
+        .withColumn("before", F.lag("set_key").over(meeting))
+        .withColumn("after", F.lead("set_key").over(meeting))
+        .where("met > 0 OR before != set_key OR after != set_key")
+        .select("sig", "set_key", "band", "spare")
+        .distinct()
+        .checkpoint()
+    )
+    sharers = shared.groupBy("sig").agg(F.count(F.lit(1)).alias("sharers"))
+    of_set = Window.partitionBy("set_key", "band")
+    return (
+        shared.join(sharers, "sig")
+        .withColumn("place", F.row_number().over(of_set.orderBy(F.desc("sharers"), "sig")))
+        .withColumn("weight", F.sum("sharers").over(of_set))
+        .where("place > spare").select("sig", "set_key", "weight").checkpoint()
+    )
+
+
+SETS = "set_key bigint, shingles array<bigint>, size int, odd array<bigint>"
+
+
 def _sets(width: int):
+    """Shingles of every text, and for 1,024 ranges of their hashes whether
+    the range holds an odd number (as bits).  Two sets differ in at least as
+    many shingles as in such bits."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for s in shingle_sets(batch["text"], width) if len(s)]
+            odd = [np.packbits(np.bincount(s >> np.uint64(64 - 10), minlength=1024) % 2 == 1).view(np.int64) for s in found]
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in found], pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                ["set_key", "shingles"],
+                [
+                    pa.array([set_key(s) for s in found], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                    pa.array([len(s) for s in found], pa.int32()),
+                    pa.array(odd, pa.list_(pa.int64())),
+                ],
+                ["set_key", "shingles", "size", "odd"],
             )
 
     return run
@@ -200,26 +239,17 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     texts = documents.select("doc_id", "text")
     keys = texts.mapInArrow(_document_keys(width), "doc_id bigint, n_shingles bigint, set_key bigint").checkpoint()
 
-    met = Window.partitionBy("sig", "apart").orderBy("set_key")
-    rows = (
-        texts.select("text").mapInArrow(_signature_rows(width, percent), SIGNATURES)
-        .withColumn("apart", F.when(F.col("centre") != F.col("set_key"), F.pmod("set_key", F.lit(1024)) + 1).otherwise(0))
-        .withColumn("first", F.first("set_key").over(met))
-        .withColumn("next", F.lead("set_key").over(met))
-        .where("centre IS NOT NULL OR first != set_key OR next != set_key")
-        .select("sig", "set_key", "band", "spare", F.when(F.col("apart") > 0, F.col("centre")).otherwise(F.col("first")).alias("centre"))
-        .checkpoint()
-    )
-    in_play = rows.select("set_key").distinct()
+    rows = _shared_signatures(texts.select("text"), width, percent)
+    pairs = _pairs_with_centres(rows).checkpoint()
+    in_play = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = keys.join(in_play, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("chosen")).select("chosen").distinct()
     sets = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text").mapInArrow(
-        _sets(width), "set_key bigint, shingles array<bigint>"
+        _sets(width), SETS
     ).checkpoint()
 
-    pairs = rows.where("centre != set_key").select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     links = _links(pairs, sets, percent).checkpoint()
     labels = connected_components(links)
-    rest = _links(_pairs_between_components(rows, labels), sets, percent).checkpoint()
+    rest = _links(_pairs_between_components(rows, labels, sets, percent), sets, percent).checkpoint()
     if not rest.isEmpty():
         labels = connected_components(links.union(rest))
 
@@ -230,22 +260,32 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     return placed.join(names, "place", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
-def _pairs_between_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _pairs_with_centres(rows: DataFrame) -> DataFrame:
+    """Every set with one centre of each signature it has: the set that
+    shares most with others, such as the text that all others were copied
+    from."""
+    centres = rows.groupBy("sig").agg(F.max(F.struct("weight", "set_key"))["set_key"].alias("centre"))
+    return (
+        rows.join(centres, "sig").where("centre != set_key")
+        .select(F.least("centre", "set_key").alias("a"), F.greatest("centre", "set_key").alias("b")).distinct()
+    )
+
+
+def _pairs_between_components(rows: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a signature but no component yet, without
-    hot signatures that a set can do without."""
+    those whose odd ranges show that they differ too much."""
     placed = rows.join(labels, F.col("set_key") == F.col("node"), "left").select(
-        "sig", "set_key", "band", "spare", F.coalesce("label", "set_key").alias("place")
-    ).distinct()
-    places = placed.select("sig", "place").distinct().groupBy("sig").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    unsettled = placed.join(places, "sig").withColumn("hot", F.col("places") > HOT).checkpoint()
-    needless = (
-        unsettled.where("hot").groupBy("set_key", "band").agg(F.count(F.lit(1)).alias("n"), F.min("spare").alias("spare"))
-        .where("n <= spare").select("set_key", "band", F.lit(True).alias("hot"))
+        "sig", "set_key", F.coalesce("label", "set_key").alias("place")
     )
-    left = unsettled.join(needless, ["set_key", "band", "hot"], "left_anti").select("sig", "set_key", "place")
-    a, b = left.alias("a"), left.alias("b")
+    unsettled = placed.groupBy("sig").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least != most")
+    held = placed.join(unsettled.select("sig"), "sig").join(sets.select("set_key", "size", "odd"), "set_key").checkpoint()
+    a, b = held.alias("a"), held.alias("b")
+    apart = " + ".join(f"bit_count(a.odd[{i}] ^ b.odd[{i}])" for i in range(16))
     return (
-        a.join(b, (F.col("a.sig") == F.col("b.sig")) & (F.col("a.set_key") < F.col("b.set_key")) & (F.col("a.place") != F.col("b.place")))
+        a.join(b, F.expr(
+            f"a.sig = b.sig AND a.set_key < b.set_key AND a.place != b.place"
+            f" AND ({100 + percent}) * ({apart}) <= ({100 - percent}) * (a.size + b.size)"
+        ))
         .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
         .distinct()
     )
