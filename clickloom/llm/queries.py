@@ -9,8 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.decontamination import benchmark_leaks
+from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.near_duplicates import near_duplicates
 from clickloom.llm.packing import encoded_pieces, pack
+from clickloom.llm.quality import fit_quality, score_quality
+from clickloom.llm.secrets import find_secrets
+from clickloom.llm.toxicity import fit_toxicity, score_toxicity
+
+
+def _fold(parts: int):
+    """Part of the rows that a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +33,55 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     checksum of its token ids."""
     pieces = encoded_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = fit_languages(documents.where(_fold(5) != 0))
+    return identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_fold(3) != 1)
+    prior = labels.agg(F.avg("toxic")).first()[0]
+    model = fit_toxicity(documents.where(_fold(3) != 1), labels.where("toxic = 1"), prior)
+    return score_toxicity(documents, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    network = fit_quality(documents, labels.where(_fold(5) != 0))
+    return score_quality(documents, network).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and places of the credentials in every document."""
+    found = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed("strong").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def leaked_benchmark_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark questions that documents hold, other values allowed."""
+    return benchmark_leaks(
+        spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    )
