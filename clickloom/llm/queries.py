@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from clickloom.llm.decontamination import benchmark_leaks
 from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.near_duplicates import near_duplicates
+from clickloom.llm.nearest import nearest
 from clickloom.llm.packing import encoded_pieces, pack
 from clickloom.llm.quality import fit_quality, score_quality
+from clickloom.llm.repeated_lines import repeated_lines
 from clickloom.llm.secrets import find_secrets
 from clickloom.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -85,3 +87,13 @@ def leaked_benchmark_questions(spark: SparkSession, tables_dir: str) -> DataFram
     return benchmark_leaks(
         spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     )
+
+
+def lines_repeated_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, with that earlier line."""
+    return repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth embedding."""
+    return nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
