@@ -19,14 +19,14 @@ from clickloom.session import shared_dir
 
 ship_with_tasks(__name__)
 
-MOST_PIVOTS = 1024
-# Pivots that a vector is known by, lists that it is posted in, and lists that a query reads.
-ORDER = 12
-POSTED = 3
-READ = 6
+PIVOTS = 128
+# Pivots, from the nearest, whose order counts; that a vector is posted in, and lists that a query reads.
+ORDER = 128
+POSTED = 4
+READ = 40
 # Share of a list that is compared exactly, and vectors at least.
 SHARE = 0.2
-LEAST = 200
+LEAST = 50
 # Vectors and queries that meet in one group, about.
 BLOCK = 20_000
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -47,11 +47,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """About sqrt(count) different vectors, by a hash of their ids."""
-    wanted = int(min(MOST_PIVOTS, max(1, count**0.5)))
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(3 * wanted).collect()
-    return np.array(list(dict.fromkeys(tuple(r.vector) for r in rows))[:wanted], np.float32)
+def _pivots(vectors: DataFrame) -> np.ndarray:
+    """At most ``PIVOTS`` different vectors, by a hash of their ids."""
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(3 * PIVOTS).collect()
+    return np.array(list(dict.fromkeys(tuple(r.vector) for r in rows))[:PIVOTS], np.float32)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
@@ -66,10 +65,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     spark = vectors.sparkSession
     shared_dir(spark)
     usable = _usable(vectors, id_column, column).checkpoint()
-    count = usable.count()
-    if not count:
+    if usable.isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    pivots = _pivots(usable, count)
+    pivots = _pivots(usable)
     order = min(ORDER, len(pivots))
 
     def seen(batches):
@@ -113,17 +111,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _places(orders: np.ndarray, pivots: int) -> np.ndarray:
+    """Place of every pivot in each order; pivots left out come last."""
+    places = np.full((len(orders), pivots), orders.shape[1], np.int16)
+    np.put_along_axis(places, orders, np.arange(orders.shape[1], dtype=np.int16)[None], 1)
+    return places
+
+
 def _search(asking: pa.Table, posted: pa.Table, pivots: int, k: int) -> pa.Table:
     """The ``k`` nearest posted vectors of each query."""
     queries, ids, scores = [], [], []
     if asking.num_rows and posted.num_rows:
         vec_ids, vectors, orders = posted["vec_id"].to_numpy(), _matrix(posted["vector"]), _matrix(posted["pivots"])
-        places = np.arange(orders.shape[1])
+        places = _places(orders, pivots)
         kept = min(len(vec_ids), max(LEAST, int(SHARE * len(vec_ids)))) - 1
-        for query_id, vector, order in zip(asking["vec_id"].to_numpy(), _matrix(asking["vector"]), _matrix(asking["pivots"])):
-            place = np.full(pivots, len(places), np.int32)
-            place[order] = places
-            footrule = np.abs(place[orders] - places).sum(1)
+        asked = _places(_matrix(asking["pivots"]), pivots)
+        for query_id, vector, place in zip(asking["vec_id"].to_numpy(), _matrix(asking["vector"]), asked):
+            footrule = np.abs(places - place).sum(1, dtype=np.int32)
             # All that tie with the last one are kept too.
             close = np.flatnonzero((footrule <= np.partition(footrule, kept)[kept]) & (vec_ids != query_id))
             distance = np.sqrt(((vectors[close].astype(np.float64) - vector) ** 2).sum(1))
