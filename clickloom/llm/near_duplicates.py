@@ -165,11 +165,11 @@ def _shared_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     What remains of most sets are signatures that no other set has.
     """
     # Sets that have met are spread out, so a passage in every document fills no task.
-    meeting = Window.partitionBy("sig", F.when(F.col("met") == 2, F.pmod("set_key", F.lit(1024)))).orderBy("set_key")
+    meeting = Window.partitionBy("sig", "apart").orderBy("set_key")
     shared = (
         texts.mapInArrow(_signature_rows(width, percent), SIGNATURES)
-        .withColumn("before", F.lag("set_key").over(meeting))
-        .withColumn("after", F.lead("set_key").over(meeting))
+        .withColumn("apart", F.when(F.col("met") == 2, F.pmod("set_key", F.lit(1024))))
+        .withColumns({"before": F.lag("set_key").over(meeting), "after": F.lead("set_key").over(meeting)})
         .where("met > 0 OR before != set_key OR after != set_key")
         .select("sig", "set_key", "band", "spare")
         .distinct()
