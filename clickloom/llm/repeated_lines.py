@@ -94,16 +94,19 @@ def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     word, to find changed ones."""
     for batch in batches:
         found, owners, kinds = [], [], []
+        first, second = batch["first_half"].to_pylist(), batch["second_half"].to_pylist()
         data, bounds = text_bytes(batch["content"])
         words, index, _ = word_hashes(data, bounds)
         runs = _Runs(words)
         for row, (a, b) in enumerate(zip(index, index[1:])):
-            at = np.arange(a, b)
-            without = runs.plain(np.full(b - a, a), at) + runs.plain(at + 1, np.full(b - a, b)) * runs.up[at - a]
+            # A shared first half leaves the edit to the second, and the other way round.
+            middle = (a + b) // 2
+            at = np.arange(a if second[row] else max(a, middle - 1), b if first[row] else min(b, middle + 2))
+            without = runs.plain(np.full(len(at), a), at) + runs.plain(at + 1, np.full(len(at), b)) * runs.up[at - a]
             whole = runs.plain(np.array([a]), np.array([b]))
             found += [mix(np.concatenate((whole, without))), mix(without + mix((at - a + 1).astype(np.uint64)))]
-            owners.append(np.full(2 * (b - a) + 1, row))
-            kinds.append(np.repeat([WHOLE, WITHOUT, CHANGED], [1, b - a, b - a]))
+            owners.append(np.full(2 * len(at) + 1, row))
+            kinds.append(np.repeat([WHOLE, WITHOUT, CHANGED], [1, len(at), len(at)]))
         if found:
             owner = pa.array(np.concatenate(owners))
             yield pa.RecordBatch.from_arrays(
@@ -144,14 +147,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     half = Window.partitionBy("half").orderBy("first")
     partnered = (
-        firsts.select("first", F.explode("halves").alias("half"))
+        firsts.select("first", F.posexplode("halves").alias("side", "half"))
         .withColumns({"before": F.lag("first").over(half), "after": F.lead("first").over(half)})
-        .where("before != first OR after != first").groupBy("first.doc_id").agg(F.collect_set("first.line").alias("wanted"))
+        .where("before != first OR after != first")
+        .groupBy("first").agg(F.expr("bool_or(side % 2 = 0)").alias("first_half"), F.expr("bool_or(side % 2 = 1)").alias("second_half"))
+        .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "first_half", "second_half")).alias("wanted"))
     )
     contents = (
         texts.join(partnered, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("all"))
-        .select("doc_id", F.explode(F.transform("wanted", lambda k: F.struct(k.alias("line"), F.get("all", k).alias("content")))).alias("l"))
-        .select(F.struct("doc_id", "l.line").alias("place"), "l.content").dropDuplicates(["place"]).checkpoint()
+        .select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(w.alias("of"), F.get("all", w["line"]).alias("content")))).alias("l"))
+        .select(F.struct("doc_id", "l.of.line").alias("place"), "l.content", "l.of.first_half", "l.of.second_half").dropDuplicates(["place"]).checkpoint()
     )
     variants = contents.mapInArrow(_variant_rows, "variant bigint, kind tinyint, place struct<doc_id:bigint,line:int>")
     # A line without a word meets the line that lacks it; lines with a changed word at one place meet each other.
@@ -162,7 +167,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     kept = F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"for_{kind}")) for kind in met))
     pairs = variants.join(earliest, "variant").select("place", kept.alias("kept")).where("kept < place").distinct()
     close = (
-        pairs.join(contents, "place").withColumnRenamed("content", "later")
+        pairs.join(contents.select("place", "content"), "place").withColumnRenamed("content", "later")
         .join(contents.select(F.col("place").alias("kept"), F.col("content").alias("earlier")), "kept")
         .where(F.udf(within_one_edit, "boolean", useArrow=True)("later", "earlier")).groupBy("place").agg(F.min("kept").alias("kept"))
     )
