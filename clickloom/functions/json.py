@@ -2,11 +2,11 @@
 
 Two readings of the same text are needed:
 
-* :func:`json_field` is the lenient one the page-view jobs use.  It is
-  Spark's ``get_json_object``: strings come back unquoted, other scalars as
-  text (``true``, ``1``), a repeated key gives its first value, single quotes
-  and text after the object are tolerated, and anything that is not an object
-  with the key gives NULL.  It stays in the JVM and in whole-stage codegen.
+* :func:`json_field` is the lenient one the page-view jobs use, on Spark's
+  ``from_json``: strings come back unquoted, other scalars as text (``true``,
+  ``1``), a repeated key gives its first value even if that is null, single
+  quotes and text after the object are tolerated, and anything that is not an
+  object with the key gives NULL.
 * :func:`strict_json_object` is the ingest check: the whole text must be one
   JSON object under strict syntax.  No Spark JSON function rejects text after
   the object, so this one parses with Python's ``json`` module inside an
@@ -28,12 +28,7 @@ from clickloom._tasks import ship_with_tasks
 
 def json_field(props: Column | str, key: str) -> Column:
     """Text at top-level ``key`` of JSON ``props`` (lenient, see module doc)."""
-    col = F.col(props) if isinstance(props, str) else props
-    if key.replace("_", "").isalnum():
-        path = f"$.{key}"
-    else:
-        path = "$['" + key.replace("'", "\\'") + "']"
-    return F.get_json_object(col, path)
+    return F.try_element_at(F.from_json(props, "map<string,string>"), F.lit(key))
 
 
 STRICT_JSON_TYPE = T.StructType(

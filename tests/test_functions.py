@@ -1,3 +1,4 @@
+from clickloom.functions.json import json_field
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -33,3 +34,10 @@ def test_referrer_host(spark):
     df = spark.createDataFrame(rows, "r string")
     assert [x.h for x in df.select(referrer_host("r").alias("h")).collect()] == [
         "mail.example.org", "launcher.example", None, None, "b:"]
+
+
+def test_json_field_takes_the_first_of_repeated_keys(spark):
+    # Made-up properties with a repeated key.
+    rows = [('{"a":null,"b":1,"a":"x"}',), ('{"a":"y","a":"x"}',), ("{'a':'z'} rest",), ("[1]",), (None,)]
+    df = spark.createDataFrame(rows, "p string")
+    assert [r[0] for r in df.select(json_field("p", "a")).collect()] == [None, "y", "z", None, None]

@@ -219,6 +219,13 @@ def test_two_stage_job_republishes_stored_sets_after_empty_run(spark, scratch):
     assert nothing.publish.sent == 0
 
 
+def test_publish_reads_the_snapshot_it_stored(spark, scratch):
+    events = spark.createDataFrame(EVENTS, EV_SCHEMA)
+    target = ParquetTarget(f"{scratch}/snapshots", snapshot=True)
+    rep = pageview_publish(spark, events, target, FileKVStore(f"{scratch}/kv_snapshot"))
+    assert rep.written and rep.publish.sent == 4
+
+
 def test_retried_task_leaves_one_copy(spark, scratch):
     store = FileKVStore(f"{scratch}/kv_retry")
     # A task that is run twice (a retry) writes the same file name again.
