@@ -38,6 +38,21 @@ def test_leaks_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 1)]
 
 
+def _leaked(spark, question, *texts):
+    """Places of the texts that hold the question."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    return sorted(r.doc_id for r in benchmark_leaks(documents, items).collect())
+
+
+def test_leaks_in_other_case(spark):
+    # Made-up question.
+    question = "Wie groß ist der Garten von Anna, wenn Ben 3 Beete zu je 4 Metern neben dem alten Haus anlegt?"
+    other = question.replace("3", "5").replace("4", "9")
+    texts = [question.lower(), question.upper(), f"so: {other.lower()}", other.upper(), other.title(), "wie groß ist der garten"]
+    assert _leaked(spark, question, *texts) == [0, 1, 2, 3, 4]
+
+
 def test_repeated_lines_match_brute_force(spark):
     # Made-up lines of 2 to 12 words, repeated with up to one word changed, added or dropped.
     rng = random.Random(8)
