@@ -82,7 +82,7 @@ def _asked(benchmark: DataFrame, width: int) -> DataFrame:
     """The windows of every question: their words, whether their values may
     differ (``free``), and the hashes by which documents can hold them."""
     items = _with_hashes(benchmark.where("item_id IS NOT NULL").select("item_id", _words(F.col("text")).alias("_words")))
-    items = items.withColumn("size", F.least(F.size("_words"), F.lit(width))).where(F.size("_words") >= width)
+    items = items.withColumn("size", F.least(F.size("_words"), F.lit(width))).where("size > 0")
     count = lambda test, start=1: F.size(F.filter(F.slice("item_words", start, width), test))
     windows = []
     for (size,) in items.select("size").distinct().collect() or [(width,)]:
@@ -102,7 +102,7 @@ def _asked(benchmark: DataFrame, width: int) -> DataFrame:
                 )).alias("keys"),
             )
         )
-    return reduce(DataFrame.union, windows).where("free").checkpoint()
+    return reduce(DataFrame.union, windows).checkpoint()
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH, share: float = SHARE) -> DataFrame:
@@ -111,8 +111,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, width: int = WID
     Returns ``doc_id``, ``item_id``, ``windows`` (different windows of the
     question that the document holds) and ``share``, for pairs with at least
     that ``share``: of all its windows, or of those whose values may differ,
-    whichever is more.  A question with fewer than ``width`` words is
-    never found, nor are windows with more than four values.  Numbers may differ in any case of letters, names only where both
+    whichever is more.  A question with fewer than ``width`` words is one
+    window.  Numbers may differ in any case of letters, names only where both
     texts write them with a capital.  Values may differ in windows with up to
     four of them and at least four other words.  NULL texts hold nothing.
     Rows without an id are left out; documents that share an id count as one.

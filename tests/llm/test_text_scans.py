@@ -53,6 +53,18 @@ def test_leaks_in_other_case(spark):
     assert _leaked(spark, question, *texts) == [0, 1, 2, 3, 4]
 
 
+def test_leaks_of_short_questions_and_of_many_values(spark):
+    # Made-up questions.
+    capital = "What is the capital of France?"
+    texts = [f"Quiz. {capital} Paris.", capital.upper(), "What is the capital of Spain?", "Madrid is the capital of Spain.", "What is the capital"]
+    assert _leaked(spark, capital, *texts) == [0, 1, 2]
+    assert _leaked(spark, "Who sings?", "who sings", "Who runs?", "who", "") == [0]
+    shares = "Anna, Ben, Carl and Dora have 3, 5, 7 and 9 Euros."
+    assert _leaked(spark, shares, f"Now {shares} Then", shares.lower(), "Emil, Finn, Gina and Hans had 1, 2, 3 and 4 Euros.") == [0, 1]
+    table = "3 4 5 6 7 8 9 10 11 12"
+    assert _leaked(spark, table, f"a {table} b", "13 14 15 16 17 18 19 20 21 22") == [0]
+
+
 def test_repeated_lines_match_brute_force(spark):
     # Made-up lines of 2 to 12 words, repeated with up to one word changed, added or dropped.
     rng = random.Random(8)
