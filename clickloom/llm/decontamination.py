@@ -46,7 +46,8 @@ def _folded(word: Column) -> Column:
 
 
 def _is_number(word: Column) -> Column:
-    return word.rlike("^[0-9]")
+    """Any digit makes a number: "120", "$120", "-3", "x=5"."""
+    return word.rlike("[0-9]")
 
 
 def _is_value(word: Column) -> Column:

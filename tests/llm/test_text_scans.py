@@ -65,6 +65,14 @@ def test_leaks_of_short_questions_and_of_many_values(spark):
     assert _leaked(spark, table, f"a {table} b", "13 14 15 16 17 18 19 20 21 22") == [0]
 
 
+def test_leaks_with_other_prices(spark):
+    # Made-up questions, copied with other amounts.
+    price = "a shop sells one lamp for $120 and one chair for $45 so what do both cost together"
+    assert _leaked(spark, price, price.replace("$120", "$310").replace("$45", "€7"), price.replace("$120", "95")) == [0, 1]
+    sums = "find the value of the term when x=5 and the other side of it is -3 or less"
+    assert _leaked(spark, sums, sums.replace("x=5", "x=12").replace("-3", "+8")) == [0]
+
+
 def test_repeated_lines_match_brute_force(spark):
     # Made-up lines of 2 to 12 words, repeated with up to one word changed, added or dropped.
     rng = random.Random(8)
