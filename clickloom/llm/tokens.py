@@ -19,6 +19,8 @@ ship_with_tasks(__name__)
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The one text that is a token of its own; its id follows those of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
 KEPT_WORDS = 600_000
 KEPT_LENGTH = 40
 
@@ -42,6 +44,7 @@ class WordIds(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self.encoding = Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = (self.encoding.max_token_value + 1).to_bytes(4, "little")
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` without special tokens; their names are plain text."""
@@ -55,6 +58,10 @@ class WordIds(dict):
         except _Inseparable:
             return self._whole(text)
 
+    def encode_document(self, text: str) -> bytes:
+        """Ids of ``text``, in which ``END_OF_TEXT`` is a token."""
+        return self.end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Inseparable

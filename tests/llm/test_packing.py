@@ -7,23 +7,30 @@ from clickloom.llm.packing import encoded_pieces, pack, packed_bins
 from clickloom.llm.tokens import vocabulary_file, word_ids
 
 
-@pytest.fixture(scope="module")
-def reference():
+def _library(plain):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    if plain:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def reference():
+    return _library(plain=False)
+
+
 # Made-up texts: white space of all kinds, contractions, other scripts, a special token's name.
-ODD = ["", " ", "a", " a", "a ", "a  b", "a \nb", "a\n b", "\n a b \n", "it 's a'll  x y", "\x1c a\x1c b \x85 q", "\xa0x \xa0 y", "<|endoftext|> x", "日本語 テキスト", "🙂 é é"]
+ODD = ["", " ", "a", " a", "a ", "a  b", "a \nb", "a\n b", "\n a b \n", "it 's a'll  x y", "\x1c a\x1c b \x85 q", "\xa0x \xa0 y", "<|endoftext|> x", "a <|endoftext|><|endoftext|>b c <|endoftext|>", "日本語 テキスト", "🙂 é é"]
 
 
 def test_ids_equal_the_tokenizers_library(reference):
     encoder = word_ids(vocabulary_file())
+    plain = _library(plain=True)
     for text in ODD:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text), text
+        assert np.frombuffer(encoder.encode_document(text), "<u4").tolist() == reference(text), text
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), text
 
 
 def test_pieces_rebuild_every_document_and_fill_sequences(spark, reference):
