@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables_dir)`` and works on all that the
 stage before it kept.  ``run`` writes each result to the shared folder and
 reads it again for the next stage.
+
+The first stage numbers the rows in ``ROW``.  The others tell documents apart
+by that number, as a ``doc_id`` can repeat or be missing.
 """
 
 from __future__ import annotations
@@ -17,28 +20,39 @@ from clickloom.llm.packing import encoded_pieces, pack
 from clickloom.llm.repeated_lines import without_repeated_lines
 from clickloom.session import run_dir
 
+ROW = "_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Row numbers, in place of ids, and texts."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text has a language; texts without letters go."""
     identified = identify_languages(docs, fit_languages(docs))
-    return identified.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return identified.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    numbered = docs.withColumnsRenamed({"doc_id": "_id", ROW: "doc_id"})
+    kept = without_repeated_lines(numbered).withColumnsRenamed({"doc_id": ROW, "_id": "doc_id"})
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the first, of each group of near duplicates."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the least id."""
+    groups = near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(_by_row(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
