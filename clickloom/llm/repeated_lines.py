@@ -10,6 +10,7 @@ variants are made for those lines alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,40 @@ def within_one_edit(a: str, b: str) -> bool:
     return x[same + (len(x) >= len(y)) :] == y[same + (len(y) >= len(x)) :]
 
 
+def _repeats_of_staying_lines(variants: DataFrame) -> DataFrame:
+    """Lines that share a variant with an earlier line that stays, and the
+    earliest such line.
+
+    A line stays if no earlier line that stays is near it.  Each round settles
+    the lines whose earlier neighbours are settled.
+    """
+    # A line without a word meets the line that lacks it; lines with a changed word at one place meet each other.
+    met = {WHOLE: WITHOUT, WITHOUT: WHOLE, CHANGED: CHANGED}
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("place"))
+    shared = variants.groupBy("variant").agg(
+        F.min(of(CHANGED)).alias("least"), F.max(of(CHANGED)).alias("most"), F.min(of(WHOLE)).alias("whole"), F.min(of(WITHOUT)).alias("without")
+    ).where("least != most OR (whole IS NOT NULL AND without IS NOT NULL)").select("variant")
+    lines = variants.join(shared, "variant").distinct().withColumn("stays", F.lit(False)).checkpoint()
+    gone = []
+    while not lines.where("NOT stays").isEmpty():
+        earliest = lines.groupBy("variant").agg(*(
+            F.min(F.when((F.col("kind") == other) & (F.col("stays") == stays), F.col("place"))).alias(f"{name}_{kind}")
+            for kind, other in met.items() for name, stays in (("kept", True), ("open", False))
+        ))
+        own = lambda name: F.min(F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"{name}_{kind}")) for kind in met))).alias(name)
+        settled = (
+            lines.where("NOT stays").join(earliest, "variant").groupBy("place").agg(own("kept"), own("open"))
+            .select("place", "kept", F.expr("coalesce(kept < place, false)").alias("goes"), F.expr("coalesce(open >= place, true)").alias("first"))
+            .where("goes OR first").checkpoint()
+        )
+        gone.append(settled.where("goes").select("place", "kept"))
+        lines = (
+            lines.join(settled.select("place", "goes"), "place", "left").where("goes IS NULL OR NOT goes")
+            .select("variant", "kind", "place", (F.col("stays") | F.col("goes").isNotNull()).alias("stays")).checkpoint()
+        )
+    return reduce(DataFrame.union, gone) if gone else lines.select("place", F.col("place").alias("kept"))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one, and that earlier line.
 
@@ -132,7 +167,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     from 0; order is by ``doc_id``, then line.  Returns ``doc_id``, ``line``,
     ``kept_doc_id`` and ``kept_line``.  Equal lines of at least three words
     repeat the first of them.  The first of equal lines repeats an earlier
-    line within one edit, if it has at least eight words.  Rows without
+    line within one edit that stays itself, if it has at least eight words.  Rows without
     ``doc_id`` or text take no part; rows that share a ``doc_id`` count as one
     document.
     """
@@ -159,13 +194,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select(F.struct("doc_id", "l.of.line").alias("place"), "l.content", "l.of.first_half", "l.of.second_half").dropDuplicates(["place"]).checkpoint()
     )
     variants = contents.mapInArrow(_variant_rows, "variant bigint, kind tinyint, place struct<doc_id:bigint,line:int>")
-    # A line without a word meets the line that lacks it; lines with a changed word at one place meet each other.
-    met = {WHOLE: WITHOUT, WITHOUT: WHOLE, CHANGED: CHANGED}
-    earliest = variants.groupBy("variant").agg(
-        *(F.min(F.when(F.col("kind") == other, F.col("place"))).alias(f"for_{kind}") for kind, other in met.items()), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    kept = F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"for_{kind}")) for kind in met))
-    pairs = variants.join(earliest, "variant").select("place", kept.alias("kept")).where("kept < place").distinct()
+    pairs = _repeats_of_staying_lines(variants)
     close = (
         pairs.join(contents.select("place", "content"), "place").withColumnRenamed("content", "later")
         .join(contents.select(F.col("place").alias("kept"), F.col("content").alias("earlier")), "kept")

@@ -94,7 +94,7 @@ def test_repeated_lines_match_brute_force(spark):
                 continue
             if words in seen or (len(words) >= 8 and any(within_one_edit(line, f) for f in firsts)):
                 want.add((i, k))
-            if words not in seen and len(words) >= 8:
+            elif len(words) >= 8:
                 firsts.append(line)
             seen.add(words)
     table = spark.createDataFrame([*documents, (None, "a b c"), (99, None)], "doc_id bigint, text string")
@@ -104,6 +104,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert all(kept.get(i, "").split("\n") == ([x for k, x in enumerate(t.split("\n")) if (i, k) not in want] or [""]) for i, t in documents if i in kept)
 
 
+def test_lines_near_a_removed_line_stay(spark):
+    # Made-up lines, each one word from the line before.
+    lines = ["a b c d e f g h", "a b c d e f g x", "a b c d e f y x", "a b c d e z y x"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.kept_doc_id) for r in repeated_lines(table).collect()) == [(1, 0), (3, 2)]
+
+
 def test_nearest_returns_exact_scores_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 8)).astype(np.float32)
