@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.decontamination import benchmark_leaks
+from clickloom.llm.filter_audit import audit, failure_counts, text_failures
 from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.near_duplicates import near_duplicates
 from clickloom.llm.nearest import nearest
@@ -18,6 +19,8 @@ from clickloom.llm.quality import fit_quality, score_quality
 from clickloom.llm.repeated_lines import repeated_lines
 from clickloom.llm.secrets import find_secrets
 from clickloom.llm.toxicity import fit_toxicity, score_toxicity
+from clickloom.llm.web_archive import read_archive, with_first_copies, write_archive
+from clickloom.session import run_dir
 
 
 def _fold(parts: int):
@@ -97,3 +100,24 @@ def lines_repeated_across_documents(spark: SparkSession, tables_dir: str) -> Dat
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest neighbours of every hundredth embedding."""
     return nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each language."""
+    counts = failure_counts(
+        spark.read.parquet(f"{tables_dir}/documents.parquet"),
+        spark.read.parquet(f"{tables_dir}/labels.parquet"),
+        text_failures(F.col("_text")),
+        part=F.coalesce("lang", F.lit("")),
+    )
+    return audit(counts, "ABCDE")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as a WARC archive gives it back."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
+        "page_id", F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    )
+    path = run_dir(spark, "web_archive")
+    write_archive(with_first_copies(pages), path)
+    return read_archive(spark, path).select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
