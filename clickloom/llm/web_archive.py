@@ -7,12 +7,11 @@ whose payload another page holds too can be a ``revisit`` record, which names
 that page and has no payload.
 
 Archives are written and read by Spark's text source, so they can be on any
-file system that Spark reaches.  A record ends with two line breaks and the
-next begins with the version line; reading splits there, so uncompressed files
-are read in parts and no task holds a whole file.  That only fails for texts
-with a version line of their own after an empty line: the writer puts a chunk
-boundary inside such a line, and the reader raises for an archive where a
-record is shorter than it says.
+file system that Spark reaches.  Every record begins with the version line;
+reading splits there, so uncompressed files are read in parts and no task holds
+a whole file.  That only fails for pages that quote the version line: the writer
+puts a chunk boundary inside it, and the reader raises for an archive where a
+record is not as long as it says.
 """
 
 from __future__ import annotations
@@ -94,7 +93,8 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
 def _records(record: str, page_id: int | None, uri: str | None, payload: bytes, refers_to: int | None, digest: str, segment_bytes: int) -> Iterator[bytes]:
     """All WARC records of one page, without what separates them."""
     name = "<urn:uuid:%s>"
-    about = {"WARC-Target-URI": re.sub(r"\s+", "%20", uri or ""), "WARC-Payload-Digest": f"sha256:{digest}", "X-Payload-Length": len(payload), "X-Page-Id": "" if page_id is None else page_id}
+    uri = re.sub(r"\s+", "%20", uri or "").replace("WARC/1.1", "WARC/1%2E1")
+    about = {"WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha256:{digest}", "X-Payload-Length": len(payload), "X-Page-Id": "" if page_id is None else page_id}
     if refers_to is not None:
         about |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", "X-Refers-To-Page-Id": refers_to}
         yield _record("revisit", name % record, about, b"")
@@ -142,12 +142,12 @@ def unchunked(body: bytes) -> bytes:
 
 
 def _parse(record: bytes) -> tuple:
-    """Columns of ``PARSED`` from the text between two record ends."""
-    head, _, rest = record.removeprefix(VERSION + b"\r\n").partition(b"\r\n\r\n")
+    """Columns of ``PARSED`` from the text between two version lines."""
+    head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in head.decode().split("\r\n"))
     length = int(fields["Content-Length"])
-    if len(rest) < length:
-        raise ValueError(f"record {fields.get('WARC-Record-ID')} has {len(rest)} of {length} bytes")
+    if len(rest) != length + len(RECORD_END):
+        raise ValueError(f"record {fields.get('WARC-Record-ID')} has {len(rest) - len(RECORD_END)} bytes, not {length}")
     whole = lambda name: int(fields[name]) if fields.get(name) else None
     number = whole("WARC-Segment-Number")
     return (
@@ -179,7 +179,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     order.  Missing segments, wrong lengths and payloads that differ from their
     digest raise.
     """
-    lines = spark.read.option("lineSep", RECORD_END + VERSION.decode() + "\r\n").text(path)
+    lines = spark.read.option("lineSep", VERSION.decode() + "\r\n").text(path)
     head = F.substring_index(F.col("value"), RECORD_END, 1)
     names = [field.split()[0] for field in PARSED.split(", ")]
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
@@ -189,7 +189,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return _in_batches((_parse(value.as_py()) for batch in batches for value in batch[0]), names, types)
 
     def records(segmented: bool) -> DataFrame:
-        some = lines.where(F.contains(head, F.lit("WARC-Segment-Number:")) == segmented).where(F.trim(F.col("value")) != "")
+        some = lines.where(F.contains(head, F.lit("WARC-Segment-Number:")) == segmented).where("value != ''")
         return some.select(F.col("value").cast("binary")).mapInArrow(parse, PARSED)
 
     about = ["page_id", "uri", "record_type", "refers_to", "digest", "payload_bytes"]

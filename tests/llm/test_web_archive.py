@@ -53,6 +53,17 @@ def test_common_and_rare_payloads(spark):
     assert rows == {i: (None if i == 1 else 1) if i % 3 else (i - 3 if i % 6 else None) for i in range(3000)}
 
 
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_many_records(spark, scratch, compression):
+    """Records of every length, so that their ends fall on all places of the
+    buffers that files are read in."""
+    texts = F.concat(F.repeat(F.lit("WARC/1.\r\n\r\n"), (F.col("id") % 97).cast("int")), F.col("id").cast("string"))
+    pages = spark.range(0, 60_000, 1, 2).select(F.col("id").alias("page_id"), F.lit("u").alias("uri"), texts.cast("binary").alias("payload"), F.lit(None).alias("refers_to"))
+    write_archive(pages, f"{scratch}/archive", compression=compression)
+    assert read_archive(spark, f"{scratch}/archive").select("page_id", "payload").exceptAll(pages.select("page_id", "payload")).count() == 0
+    assert read_archive(spark, f"{scratch}/archive").count() == 60_000
+
+
 def test_no_pages(spark, scratch):
     write_archive(with_first_copies(spark.createDataFrame([], SCHEMA)), f"{scratch}/archive")
     assert read_archive(spark, f"{scratch}/archive").count() == 0
@@ -61,8 +72,8 @@ def test_no_pages(spark, scratch):
 def test_lost_segment_raises(spark, scratch):
     page = spark.createDataFrame([(1, "u", b"y" * 50_000, None)], SCHEMA + ", refers_to bigint")
     write_archive(page, f"{scratch}/whole", compression="none")
-    records = spark.read.option("lineSep", "\r\n\r\nWARC/1.1\r\n").text(f"{scratch}/whole")
-    records.where(~F.contains("value", F.lit("WARC-Segment-Number: 2"))).write.option("lineSep", "\r\n\r\nWARC/1.1\r\n").text(f"{scratch}/part")
+    records = spark.read.option("lineSep", "WARC/1.1\r\n").text(f"{scratch}/whole")
+    records.where(~F.contains("value", F.lit("WARC-Segment-Number: 2"))).write.option("lineSep", "WARC/1.1\r\n").text(f"{scratch}/part")
     with pytest.raises(Exception, match="segments"):
         read_archive(spark, f"{scratch}/part").collect()
 
