@@ -8,12 +8,13 @@ from clickloom.functions.time import (
     utc_hour,
     utc_week_start,
 )
-from clickloom.functions.urls import normalized_url, referrer_host
+from clickloom.functions.urls import normalized_url, plain_url, referrer_host
 
 __all__ = [
     "composite_key",
     "json_field",
     "normalized_url",
+    "plain_url",
     "referrer_host",
     "strict_json_object",
     "utc_date",

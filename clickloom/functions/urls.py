@@ -28,6 +28,21 @@ def _nfc_fold(urls: pd.Series) -> pd.Series:
     )
 
 
+@F.pandas_udf(T.StringType())
+def _nfc(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def plain_url(url: Column | str) -> Column:
+    """URL without query string, fragment, surrounding blanks and final slash,
+    in Unicode NFC form and lower-cased; ``/`` alone stays.
+
+    Spark has no Unicode normalisation function; callers apply this to distinct
+    URLs, not to events."""
+    path = F.trim(F.regexp_replace(url, r"(?s)[?#].*$", ""))
+    return F.lower(_nfc(F.when(path == "/", path).otherwise(F.regexp_replace(path, r"/\z", ""))))
+
+
 def normalized_url(url: Column | str) -> Column:
     """URL with surrounding white space removed, in Unicode NFC form and
     lower-cased.  Query strings and trailing slashes are kept.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions import json_field, normalized_url, referrer_host
+from clickloom.functions import json_field, normalized_url, plain_url, referrer_host
 from clickloom.operators.joins import small_enough
 from clickloom.operators.pageviews import FLAG, PAGE_VIEWS_SQL as _PV, URL, page_view_fields
 
@@ -139,6 +139,28 @@ def url_case_variants(events: DataFrame) -> DataFrame:
     )
 
 
+def page_url_resolution(events: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Catalog page of every viewed url, with its distinct views.
+
+    ``match`` is ``exact`` if a catalog url equals the viewed one, else
+    ``plain`` if both have the same plain form (see
+    :func:`clickloom.functions.plain_url`), else ``none``.  The smallest
+    ``page_id`` that matches in this way is given.  Plain forms are computed
+    once for each distinct url: views are counted by url first."""
+    views = _viewed(events, "event_id").groupBy(URL).agg(F.count_distinct("event_id").alias("views"))
+    exact = site_pages.groupBy("page_url").agg(F.min("page_id").alias("exact_id"))
+    plain = exact.select(plain_url("page_url").alias("catalog_form"), "exact_id").groupBy("catalog_form").agg(F.min("exact_id").alias("plain_id"))
+    if small_enough(site_pages):
+        exact, plain = F.broadcast(exact), F.broadcast(plain)
+    met = (
+        views.join(exact, F.col(URL) == F.col("page_url"), "left")
+        .withColumn("form", plain_url(URL))
+        .join(plain, F.col("form") == F.col("catalog_form"), "left")
+    )
+    match = F.when(F.col("exact_id").isNotNull(), "exact").when(F.col("plain_id").isNotNull(), "plain").otherwise("none")
+    return met.select(URL, match.alias("match"), F.coalesce("exact_id", "plain_id").alias("page_id"), "views")
+
+
 def first_entry_conflicts(events: DataFrame) -> DataFrame:
     """(profile, url) pairs seen with flag 'true' and with flag 'false'."""
     views = _viewed(events, "event_id").where(
@@ -233,6 +255,18 @@ SELECT lower(regexp_extract({_REF}, '^.*?://([^/?]*)', 1)) AS host,
 FROM ({_PV}) AS pv WHERE strpos({_REF}, '://') > 0 GROUP BY 1
 """
 
+_PLAIN = """lower(nfc_normalize(CASE WHEN trim(regexp_replace({0}, '(?s)[?#].*$', ''), ' ') = '/' THEN '/'
+  ELSE regexp_replace(trim(regexp_replace({0}, '(?s)[?#].*$', ''), ' '), '/$', '') END))"""
+
+PAGE_URL_RESOLUTION_SQL = f"""
+WITH v AS (SELECT pageUrl, count(DISTINCT event_id) AS views FROM ({_PV}) AS pv WHERE pageUrl IS NOT NULL GROUP BY pageUrl),
+f AS (SELECT {_PLAIN.format("page_url")} AS form, min(page_id) AS page_id FROM site_pages GROUP BY 1),
+e AS (SELECT page_url, min(page_id) AS page_id FROM site_pages GROUP BY 1)
+SELECT v.pageUrl, CASE WHEN e.page_id IS NOT NULL THEN 'exact' WHEN f.page_id IS NOT NULL THEN 'plain' ELSE 'none' END AS match,
+       coalesce(e.page_id, f.page_id) AS page_id, views
+FROM v LEFT JOIN e ON v.pageUrl = e.page_url LEFT JOIN f ON {_PLAIN.format("v.pageUrl")} = f.form
+"""
+
 URL_CASE_VARIANTS_SQL = f"""
 WITH v AS (SELECT pageUrl, event_id FROM ({_PV}) AS pv WHERE pageUrl IS NOT NULL),
      n AS (SELECT pageUrl, lower(nfc_normalize(trim(pageUrl, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))) AS norm_url

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions import composite_key, json_field
+from clickloom.functions import composite_key, json_field, utc_date
 
 PAGEVIEW = "pageview"
 URL = "pageUrl"
@@ -100,6 +100,15 @@ def page_counts_direct(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_page_stats(events: DataFrame) -> DataFrame:
+    """Distinct page-view events and profiles for each UTC day of event_time
+    and url; views without a url or time are left out."""
+    views = page_view_fields(events, "event_id", "event_time").where(F.col(URL).isNotNull() & F.col("event_time").isNotNull())
+    return views.groupBy(utc_date("event_time").alias("day"), URL).agg(
+        F.count_distinct("event_id").alias("views"), F.count_distinct("profile_id").alias("profiles")
+    )
+
+
 def group_collect(events: DataFrame) -> DataFrame:
     """All page URLs per (profile, flag) group, repeats kept.
 
@@ -160,6 +169,11 @@ FROM ({DISTINCT_VISITS_SQL}) AS t
 GROUP BY profile_id, pageIsFirstEntry
 """
 
+DAILY_PAGE_STATS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, pageUrl, count(DISTINCT event_id) AS views, count(DISTINCT profile_id) AS profiles
+FROM ({PAGE_VIEWS_SQL}) AS pv WHERE pageUrl IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
 GROUP_COLLECT_SQL = f"""
 SELECT profile_id, pageIsFirstEntry,
        coalesce(list(pageUrl ORDER BY pageUrl) FILTER (WHERE pageUrl IS NOT NULL), []) AS urls

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import utc_date
-from clickloom.operators.joins import DEFAULT_BROADCAST_ROWS, small_enough
+from clickloom.operators.asof import attach_nearest
+from clickloom.operators.joins import small_enough
 from clickloom.operators.pageviews import URL, is_pageview, with_page_fields
 
 ATTRS = ["country", "plan", "locale"]
@@ -17,8 +18,7 @@ STATE_COLUMNS = ["profile_id", "update_id", "updated_at", *ATTRS]
 def current_state(updates: DataFrame) -> DataFrame:
     """Latest update of each profile: greatest updated_at, then update_id.
 
-    Arrival order is irrelevant, so merging new updates into a stored state
-    is the same operation over the union (see :func:`merge_current_state`)."""
+    Arrival order is irrelevant."""
     latest = updates.groupBy("profile_id").agg(
         F.max_by(
             F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]),
@@ -28,15 +28,13 @@ def current_state(updates: DataFrame) -> DataFrame:
     return latest.select("profile_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
 
-def merge_current_state(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into a stored current-state table.
-
-    Profiles with a newer update are replaced, new profiles are added and
-    the rest keep their row; merging the same updates again changes nothing."""
-    rows = updates.select(*STATE_COLUMNS)
-    if stored is not None:
-        rows = stored.select(*STATE_COLUMNS).unionByName(rows)
-    return current_state(rows)
+def newer_states(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Latest updates of profiles that ``stored`` (one row for each profile)
+    lacks or knows only from an earlier one."""
+    order = F.struct("updated_at", "update_id")
+    held = stored.select(F.col("profile_id").alias("_pid"), order.alias("_held"))
+    latest = current_state(updates).join(held, F.col("profile_id").eqNullSafe(F.col("_pid")), "left")
+    return latest.where(F.col("_held").isNull() | (order > F.col("_held"))).select(*STATE_COLUMNS)
 
 
 def history_intervals(updates: DataFrame) -> DataFrame:
@@ -57,69 +55,11 @@ def history_intervals(updates: DataFrame) -> DataFrame:
     )
 
 
-def attach_asof(
-    facts: DataFrame,
-    updates: DataFrame,
-    time_col: str = "event_time",
-    attrs: list[str] | None = None,
-    bucket_days: int = 7,
-) -> DataFrame:
-    """Left as-of join: give each fact row the attributes of its profile's
-    latest update (greatest updated_at, then update_id) not after
-    ``time_col``.  Rows without a profile, a time or a qualifying update get
-    NULLs; every fact row is kept once.
-
-    Plan: updates become disjoint validity intervals, so at most one matches.
-    Intervals are cut into ``bucket_days``-wide UTC buckets clamped to the
-    facts' time range, and facts join on (profile, bucket) plus the interval
-    test.  Each fact meets only the few intervals of its own bucket, a hot
-    profile is spread over its buckets, and the interval side is broadcast
-    when its size allows.
-    """
-    attrs = attrs or ["country", "plan"]
-    bucket_us = bucket_days * 86400 * 1_000_000
-    span = facts.select(F.struct(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))).scalar()
-    lo, hi = span.getField("lo"), span.getField("hi")
-
-    def bucket(c):
-        return F.floor(F.unix_micros(c) / F.lit(bucket_us))
-
-    intervals = (
-        history_intervals(updates)
-        .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-        .where((F.col("valid_from") <= hi) & (F.col("valid_to").isNull() | (F.col("valid_to") > lo)))
-        .select(
-            F.col("profile_id").alias("_pid"),
-            "valid_from",
-            "valid_to",
-            *attrs,
-            F.explode(
-                F.sequence(
-                    bucket(F.greatest(F.col("valid_from"), lo)),
-                    bucket(F.least(F.coalesce(F.col("valid_to"), hi), hi)),
-                )
-            ).alias("_bucket"),
-        )
-    )
-    # Intervals are at most updates x (buckets spanned by the facts); the
-    # size check reads the base table, not the derived intervals.
-    if small_enough(updates, DEFAULT_BROADCAST_ROWS // 16):
-        intervals = F.broadcast(intervals)
-    matched = facts.withColumn("_fb", bucket(F.col(time_col))).join(
-        intervals,
-        (F.col("profile_id") == F.col("_pid"))
-        & (F.col("_fb") == F.col("_bucket"))
-        & (F.col(time_col) >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col(time_col) < F.col("valid_to"))),
-        "left",
-    )
-    return matched.drop("_pid", "_bucket", "_fb", "valid_from", "valid_to")
-
-
 def events_with_profile_asof(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Each page-view row with the country and plan valid at its event_time."""
     views = events.where(is_pageview()).select("event_id", "received_at", "profile_id", "event_time")
-    return attach_asof(views, updates).select("event_id", "received_at", "profile_id", "country", "plan")
+    met = attach_nearest(views, updates, "profile_id", "event_time", "updated_at", ["country", "plan"], ties=["update_id"])
+    return met.select("event_id", "received_at", "profile_id", "country", "plan")
 
 
 def _views_with_state(events: DataFrame, updates: DataFrame, *cols: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import composite_key
-from clickloom.operators.pageviews import FLAG, GROUP, PAGE_SETS_SQL as _SETS, URL, distinct_visits
+from clickloom.operators.pageviews import FLAG, GROUP, PAGE_SETS_SQL as _SETS
 
 
 def latest_stored_sets(stored: DataFrame) -> DataFrame:
@@ -48,19 +48,17 @@ def page_set_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_sets(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Upsert new page views into stored sets: per group, the union of its
-    latest stored set and its new urls, each once.
-
-    Stored sets are exploded back to (profile, url, flag) triples and pass
-    through the same distinct-then-collect plan as fresh page views, so a
-    hot group is merged across many tasks; ``explode_outer`` keeps groups
-    whose stored set is empty."""
-    old = latest_stored_sets(stored).select(
-        "profile_id", F.explode_outer("page_set").alias(URL), FLAG
+def changed_page_sets(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Groups that ``fresh`` page sets add to ``stored`` ones (one row for each
+    group), with the union of both sets.  A group whose stored set already
+    holds every fresh url is left out."""
+    old = stored.select(F.col("profile_id").alias("o_pid"), F.col(FLAG).alias("o_flag"), F.col("page_set").alias("old"))
+    same = F.col("profile_id").eqNullSafe(F.col("o_pid")) & F.col(FLAG).eqNullSafe(F.col("o_flag"))
+    return (
+        fresh.join(old, same, "left")
+        .where(F.col("old").isNull() | (F.size(F.array_except("page_set", "old")) > 0))
+        .select(*GROUP, F.when(F.col("old").isNull(), F.col("page_set")).otherwise(F.array_sort(F.array_union("old", "page_set"))).alias("page_set"))
     )
-    triples = old.unionByName(distinct_visits(events)).distinct()
-    return triples.groupBy(*GROUP).agg(F.array_sort(F.collect_list(URL)).alias("page_set"))
 
 
 def stored_set_sizes(stored: DataFrame) -> DataFrame:

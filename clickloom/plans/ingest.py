@@ -51,7 +51,7 @@ def ingest_events(spark: SparkSession, source: str, target: str) -> IngestReport
     writes nothing."""
     events = read_parquet(spark, source, RAW_EVENTS)
     rep = write_parquet(
-        classify(events), target, partition_by=("status", "event_date"), cache=False, sources=[source]
+        classify(events), target, partition_by=("status", "event_date"), sources=[source]
     )
     return IngestReport(rep.rows, rep.path)
 

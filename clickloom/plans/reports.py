@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators import affinity as af
 from clickloom.operators import approx as ap
+from clickloom.operators import attribution as at
 from clickloom.operators import events as ev
 from clickloom.operators import graph as gr
 from clickloom.operators import pages as pg
@@ -122,11 +124,6 @@ pageviews_segment_cube = _updates_report(pf.pageviews_segment_cube)
 profile_activity_stats = _events_report(pf.profile_activity_stats)
 
 
-def profile_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest attributes per profile, merged into an empty current-state table."""
-    return pf.merge_current_state(None, read_table(spark, tables_dir, "profile_updates"))
-
-
 def profile_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity interval of every profile attribute version."""
     return pf.history_intervals(read_table(spark, tables_dir, "profile_updates"))
@@ -150,11 +147,6 @@ def page_set_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.page_set_changes(_prior(spark, tables_dir), pv.page_sets(raw_events(spark, tables_dir)))
 
 
-def page_sets_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest stored sets with new page views merged in."""
-    return ss.merge_page_sets(_prior(spark, tables_dir), raw_events(spark, tables_dir))
-
-
 def kv_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish keys that more than one (profile, flag) group would write."""
     return kvops.key_collisions(page_counts(spark, tables_dir))
@@ -201,3 +193,6 @@ page_recommendations = _events_report(ml.page_recommendations)
 
 
 retired_page_views = _catalog_report(pg.retired_page_views)
+page_affinity = _catalog_report(af.page_affinity)
+page_url_resolution = _catalog_report(pg.page_url_resolution)
+anonymous_event_attribution = _events_report(at.attribute_anonymous)

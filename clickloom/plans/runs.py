@@ -9,6 +9,7 @@ read back, so the write itself is what is checked.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,29 @@ from clickloom.functions import utc_date
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
 from clickloom.operators.pageviews import PAGE_SETS_SQL as PV_PAGE_SETS_SQL, PAGE_VIEWS_SQL
-from clickloom.plans.jobs import ParquetTarget, pageview_publish as publish_job, read_page_sets, run_job, store_page_sets
+from clickloom.operators.facts import PAGE_VIEW_FACTS
+from clickloom.operators.profiles import STATE_COLUMNS
+from clickloom.operators.stored_sets import latest_stored_sets
+from clickloom.plans.jobs import (
+    ParquetTarget,
+    pageview_publish as publish_job,
+    read_page_sets,
+    read_page_stats,
+    run_job,
+    store_page_sets,
+    store_page_view_facts,
+    update_page_stats,
+    upsert_current_state,
+    upsert_page_sets,
+)
 from clickloom.plans.sql import bundled_sql, bundled_sql_path, run_sql
 from clickloom.session import run_dir
-from clickloom.sinks.kv import FileKVStore, publish
+from clickloom.sinks import buckets
+from clickloom.sinks.kv import TableStore, publish
 from clickloom.sinks.parquet import write_parquet
 from clickloom.sources import read_parquet, read_table
 from clickloom.sources.parquet import table_path
-from clickloom.sources.schemas import PAGE_SETS, PRIOR_PAGE_SETS, RAW_EVENTS
+from clickloom.sources.schemas import PAGE_SETS, PRIOR_PAGE_SETS, PROFILE_UPDATES, RAW_EVENTS
 
 CLICKSTREAM_TABLES = ["raw_events", "profile_updates", "site_pages", "prior_page_sets", "kv_records", "profile_labels"]
 
@@ -48,7 +64,7 @@ def result_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pageview_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-stage job into a fresh store; returns the records published."""
     root = run_dir(spark, "pageview_publish")
-    store = FileKVStore(f"{root}/store")
+    store = TableStore(f"{root}/store")
     publish_job(
         spark,
         read_table(spark, tables_dir, "raw_events"),
@@ -59,22 +75,54 @@ def pageview_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark).select(F.col("store_key").alias("key"), "fields")
 
 
-def _kv_publish(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    root = run_dir(spark, f"kv_{mode}")
-    store = FileKVStore(f"{root}/store", base=table_path(tables_dir, "kv_records"))
-    counts = pv.page_counts(pv.page_sets(read_table(spark, tables_dir, "raw_events")))
-    publish(kvops.kv_records(counts, "pageview", "profIsFirst"), store, "pageview", mode=mode)
-    return store.read(spark).select("store_key", "fields")
+def _store_of_records(spark: SparkSession, tables_dir: str) -> TableStore:
+    """A store of its own that holds the records of kv_records."""
+    store = TableStore(f"{run_dir(spark, 'kv')}/store")
+    store.write(read_table(spark, tables_dir, "kv_records"))
+    return store
+
+
+def _page_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kvops.kv_records(pv.page_counts(pv.page_sets(read_table(spark, tables_dir, "raw_events"))), "pageview", "profIsFirst")
 
 
 def kv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert page counts into a store holding kv_records; whole store after."""
-    return _kv_publish(spark, tables_dir, "upsert")
+    """Page counts added to a store holding kv_records; whole store after."""
+    store = _store_of_records(spark, tables_dir)
+    publish(_page_count_records(spark, tables_dir), store, "pageview", mode="append")
+    return store.read(spark).select("store_key", "fields")
 
 
 def kv_overwrite_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overwrite the 'pageview' table of a store holding kv_records."""
-    return _kv_publish(spark, tables_dir, "overwrite")
+    """Page counts in place of the 'pageview' records of such a store."""
+    store = _store_of_records(spark, tables_dir)
+    publish(_page_count_records(spark, tables_dir), store, "pageview")
+    return store.read(spark).select("store_key", "fields")
+
+
+def kv_publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records sent, skipped and deleted by an overwrite of the 'pageview'
+    records of such a store, as a stored table."""
+    report = publish(_page_count_records(spark, tables_dir), _store_of_records(spark, tables_dir), "pageview")
+    path = run_dir(spark, "kv_report")
+    write_parquet(spark.createDataFrame([(report.sent, report.skipped, report.deleted)], "sent bigint, skipped bigint, deleted bigint"), path)
+    return read_parquet(spark, path)
+
+
+def kv_save_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after a publish of page counts in each save mode, always from
+    the records of kv_records."""
+    records = _page_count_records(spark, tables_dir)
+    after = []
+    for mode in ("overwrite", "append", "ignore", "error"):
+        store = _store_of_records(spark, tables_dir)
+        try:
+            publish(records, store, "pageview", mode=mode)
+        except FileExistsError:
+            if mode != "error":
+                raise
+        after.append(store.read(spark).select(F.lit(mode).alias("mode"), "store_key", "fields"))
+    return reduce(DataFrame.union, after)
 
 
 def etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,26 +223,39 @@ def event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_sets_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored page sets (the latest run of each group in prior_page_sets)
     upserted with page views from raw_events; returns the merged table."""
-    from clickloom.operators.stored_sets import latest_stored_sets
-    from clickloom.plans.jobs import upsert_page_sets
-    from clickloom.sinks.versions import read_latest, write_next
-
-    root = run_dir(spark, "page_set_store")
-    write_next(latest_stored_sets(read_table(spark, tables_dir, "prior_page_sets")), root)
-    upsert_page_sets(spark, root, read_table(spark, tables_dir, "raw_events"))
-    return read_latest(spark, root, PRIOR_PAGE_SETS).select(*PAGE_SETS.fieldNames())
+    path = f"{run_dir(spark, 'page_sets')}/table"
+    buckets.upsert(spark, path, latest_stored_sets(read_table(spark, tables_dir, "prior_page_sets")), pv.GROUP)
+    upsert_page_sets(spark, path, read_table(spark, tables_dir, "raw_events"))
+    return buckets.read_table(spark, path, PRIOR_PAGE_SETS).select(*PAGE_SETS.fieldNames())
 
 
 def profile_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """profile_updates merged into an empty current-state table, read back."""
-    from clickloom.operators.profiles import STATE_COLUMNS
-    from clickloom.plans.jobs import upsert_current_state
-    from clickloom.sinks.versions import read_latest
-    from clickloom.sources.schemas import PROFILE_UPDATES
-
-    root = run_dir(spark, "current_state")
-    upsert_current_state(spark, root, read_table(spark, tables_dir, "profile_updates"))
-    return read_latest(spark, root, PROFILE_UPDATES).select(*STATE_COLUMNS)
+    path = f"{run_dir(spark, 'current_state')}/table"
+    upsert_current_state(spark, path, read_table(spark, tables_dir, "profile_updates"))
+    return buckets.read_table(spark, path, PROFILE_UPDATES).select(*STATE_COLUMNS)
+
+
+def page_view_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page-view fact table, stored by date and read back."""
+    path = f"{run_dir(spark, 'facts')}/page_views"
+    tables = [read_table(spark, tables_dir, name) for name in ("raw_events", "site_pages", "profile_updates")]
+    store_page_view_facts(spark, path, *tables, sources=[table_path(tables_dir, "raw_events")])
+    return read_parquet(spark, path, PAGE_VIEW_FACTS).select(*PAGE_VIEW_FACTS.fieldNames())
+
+
+def page_stats_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    second_run: dt.datetime = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Daily page statistics after two runs: one over what was received before
+    ``second_run``, and one over the rest."""
+    path = f"{run_dir(spark, 'page_stats')}/table"
+    events = read_table(spark, tables_dir, "raw_events")
+    update_page_stats(spark, path, events.where(F.col("received_at") < F.lit(second_run)))
+    update_page_stats(spark, path, events, since=second_run)
+    return read_page_stats(spark, path)
 
 
 # DuckDB statements stating what the job runs above return, used to test them.

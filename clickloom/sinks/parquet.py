@@ -5,14 +5,14 @@ Rules:
 * An empty result writes nothing, creates nothing and reports no path, in
   every save mode; so an overwrite whose query found no rows keeps the
   earlier output.
-* The result is computed once: it is persisted, counted, written from the
-  persisted blocks and released.
+* The query runs once.  Its result is written to a staging folder beside the
+  target, counted from the files' footers and moved into place.  A query that
+  fails leaves the target as it was.
 * ``overwrite`` replaces the whole dataset (static partition overwrite,
   whatever the session default), ``append`` adds files, ``ignore`` leaves an
   existing dataset alone, ``error`` raises if one exists.
-* Overwriting a path the query reads would delete its input before it is
-  read, so a target equal to, inside or containing a source path is
-  rejected before anything is touched.
+* A target equal to, inside or containing a source path is rejected before
+  anything is touched, unless the caller asks for ``in_place``.
 * ``num_files`` fixes the number of data files of an unpartitioned write
   with one extra shuffle (``repartition``), keeping the upstream stages
   parallel; ``None`` leaves the layout to Spark.  Partitioned writes
@@ -20,18 +20,22 @@ Rules:
   splits a hot value over several tasks and files.
 * ``snapshot`` writes below ``<path>/<yyyyMMddHHmm>`` named for the run
   minute in UTC (calendar year), keeping earlier snapshots.
+
+Paths can be on any file system that Spark writes to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from clickloom.sinks import files
 
 MODES = {"overwrite", "append", "ignore", "error", "errorifexists"}
 
@@ -53,25 +57,14 @@ def snapshot_name(run_time: dt.datetime) -> str:
     return run_time.strftime("%Y%m%d%H%M")
 
 
-def _norm(path: str) -> str:
-    p = path
-    if p.startswith("file:"):
-        p = urlparse(p).path
-    if "://" not in p:
-        p = os.path.realpath(os.path.abspath(p))
-    return p.rstrip("/")
-
-
-def _overlaps(a: str, b: str) -> bool:
-    a, b = _norm(a), _norm(b)
-    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
-
-
-def check_not_source(target: str, sources: Iterable[str]) -> None:
+def check_not_source(spark: SparkSession, target: str, sources: Iterable[str]) -> None:
     """Raise when ``target`` equals, contains or lies inside a source."""
-    for src in sources:
-        if _overlaps(target, src):
-            raise ValueError(f"refusing to overwrite {target}: it overlaps source {src}")
+    inside = lambda a, b: a == b or a.startswith(b + "/")
+    path = files.absolute(spark, target).rstrip("/")
+    for source in sources:
+        other = files.absolute(spark, source).rstrip("/")
+        if inside(path, other) or inside(other, path):
+            raise ValueError(f"refusing to overwrite {target}: it overlaps source {source}")
 
 
 def write_parquet(
@@ -84,64 +77,70 @@ def write_parquet(
     run_time: dt.datetime | None = None,
     sources: Iterable[str] = (),
     max_records_per_file: int | None = None,
-    cache: bool = True,
+    in_place: bool = False,
 ) -> WriteReport:
     """Write ``df`` as Parquet under ``path`` following the module rules.
 
-    ``cache=False`` suits a large scan-and-write without aggregation: the
-    empty check reads one row (``isEmpty``), nothing is persisted, and the
-    reported row count comes from the written files' footers."""
+    ``in_place`` allows an overwrite of what ``df`` reads: the whole new
+    dataset is stored before the old one goes.  It also lets an empty result
+    replace the old rows, as after a deletion that hits all of them."""
     mode = mode.lower()
     if mode not in MODES:
         raise ValueError(f"unknown save mode {mode!r}")
+    spark = df.sparkSession
     target = path.rstrip("/")
     if snapshot:
         target = f"{target}/{snapshot_name(run_time or dt.datetime.now(dt.timezone.utc))}"
-    if mode == "overwrite":
-        check_not_source(target, sources)
-        try:
-            inputs = df.inputFiles()
-        except Exception:
-            inputs = []
-        check_not_source(target, inputs)
-
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
-    try:
-        rows = cached.count() if cache else (0 if df.isEmpty() else -1)
-        if rows == 0:
+    if mode == "overwrite" and not in_place:
+        check_not_source(spark, target, [*sources, *df.inputFiles()])
+    taken = files.exists(spark, target)
+    if taken and mode not in {"overwrite", "append"}:
+        if mode == "ignore" or df.isEmpty():
             return WriteReport(0, None, False)
-        out = cached
-        cols = list(partition_by)
-        if cols:
-            out = out.hint("rebalance", *cols)
-        elif num_files is not None:
-            out = out.repartition(max(1, int(num_files)))
-        writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-        if cols:
-            writer = writer.partitionBy(*cols)
-        existed = _exists(df, target)
-        writer.parquet(target)
-        written = not (mode == "ignore" and existed)
-        if rows < 0:
-            rows = df.sparkSession.read.parquet(target).count() if written else 0
-        return WriteReport(rows, target if written else None, written)
-    finally:
-        if cache:
-            cached.unpersist()
-
-
-def _exists(df: DataFrame, path: str) -> bool:
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + _norm(path))
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+        raise FileExistsError(f"{target} exists")
+
+    staged = f"{target.rpartition('/')[0]}/_staged-{uuid.uuid4().hex}"
+    out = df
+    if partition_by:
+        out = df.hint("rebalance", *partition_by)
+    elif num_files is not None:
+        out = df.repartition(max(1, int(num_files)))
+    writer = out.write
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged).count()
+    if not rows and not (in_place and taken):
+        files.remove_staged(spark, staged)
+        return WriteReport(0, None, False)
+    if not taken:
+        files.move(spark, staged, target)
+        return WriteReport(rows, target, True)
+    if mode == "overwrite":
+        # Spark's own overwrite takes the old files away.  Without partitions there is nothing else to write.
+        nothing = spark.createDataFrame([], "part int, value int")
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(target)
+    _move_into(spark, staged, target)
+    files.remove_staged(spark, staged)
+    return WriteReport(rows, target, True)
+
+
+def _move_into(spark: SparkSession, staged: str, target: str) -> None:
+    """Move data files, whose names no other write has, into ``target``."""
+    held = files.children(spark, target)
+    for name, is_folder in files.children(spark, staged).items():
+        if name not in held:
+            files.move(spark, f"{staged}/{name}", f"{target}/{name}")
+        elif is_folder:
+            _move_into(spark, f"{staged}/{name}", f"{target}/{name}")
 
 
 def data_files(path: str) -> list[str]:
     """Parquet data files below a local ``path`` (for reports and tests)."""
+    root = urlparse(path).path if path.startswith("file:") else path
     found = []
-    for root, _dirs, files in os.walk(_norm(path)):
-        found += [os.path.join(root, f) for f in files if f.endswith(".parquet")]
+    for folder, _, names in os.walk(root):
+        found += [os.path.join(folder, name) for name in names if name.endswith(".parquet")]
     return sorted(found)

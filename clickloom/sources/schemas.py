@@ -57,6 +57,15 @@ PRIOR_PAGE_SETS = T.StructType(
     PAGE_SETS.fields + [T.StructField("stored_at", T.TimestampType())]
 )
 
+PAGE_STATS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("pageUrl", T.StringType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("profiles", T.LongType()),
+    ]
+)
+
 KV_RECORDS = T.StructType(
     [
         T.StructField("store_key", T.StringType()),

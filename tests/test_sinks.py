@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickloom.operators import kv as kvops
 from clickloom.operators import pageviews as pv
 from clickloom.plans.jobs import ParquetTarget, pageview_publish, run_job
-from clickloom.sinks.kv import FileKVStore, publish
+from clickloom.sinks.kv import TableStore, publish
 from clickloom.sinks.parquet import data_files, snapshot_name, write_parquet
 
 SCHEMA = "id bigint, region string, tier string"
@@ -150,7 +150,7 @@ def counts_records(spark, rows):
 
 
 def test_kv_records_and_skips(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv")
+    store = TableStore(f"{scratch}/kv")
     rep = publish(counts_records(spark, EVENTS), store, "pageview")
     assert rep.skipped == 2 and rep.sent == 4
     assert store_rows(spark, store) == {
@@ -162,34 +162,36 @@ def test_kv_records_and_skips(spark, scratch):
 
 
 def test_kv_duplicate_keys_fail_before_sending(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv2")
+    store = TableStore(f"{scratch}/kv2")
     with pytest.raises(ValueError):
         publish(counts_records(spark, EVENTS + COLLIDING), store, "pageview")
     assert store_rows(spark, store) == {}
 
 
-def _seed(spark, scratch):
-    base = f"{scratch}/base"
-    spark.createDataFrame(
-        [("pageview:old_true", {"size": "9", "extra": "1"}), ("pageview2:k", {"size": "5"}), ("pageview:u1_true", {"size": "7", "x": "y"})],
-        "store_key string, fields map<string,string>",
-    ).withColumn("written_at", F.current_timestamp()).write.parquet(base)
-    return base
+def _seeded(spark, path):
+    store = TableStore(path)
+    store.write(
+        spark.createDataFrame(
+            [("pageview:old_true", {"size": "9", "extra": "1"}), ("pageview2:k", {"size": "5"}), ("pageview:u1_true", {"size": "7", "x": "y"})],
+            "store_key string, fields map<string,string>",
+        )
+    )
+    return store
 
 
-def test_kv_upsert_replaces_whole_records_only(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv3", base=_seed(spark, scratch))
-    publish(counts_records(spark, EVENTS), store, "pageview")
+def test_kv_append_replaces_whole_records_only(spark, scratch):
+    store = _seeded(spark, f"{scratch}/kv3")
+    publish(counts_records(spark, EVENTS), store, "pageview", mode="append")
     got = store_rows(spark, store)
     assert got["pageview:u1_true"] == {"size": "2"}
     assert got["pageview:old_true"] == {"size": "9", "extra": "1"}
     assert got["pageview2:k"] == {"size": "5"}
-    publish(counts_records(spark, EVENTS), store, "pageview")
+    publish(counts_records(spark, EVENTS), store, "pageview", mode="append")
     assert store_rows(spark, store) == got
 
 
 def test_kv_overwrite_removes_stale_table_records(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv4", base=_seed(spark, scratch))
+    store = _seeded(spark, f"{scratch}/kv4")
     rep = publish(counts_records(spark, EVENTS), store, "pageview", mode="overwrite")
     got = store_rows(spark, store)
     assert "pageview:old_true" not in got and got["pageview2:k"] == {"size": "5"}
@@ -199,14 +201,14 @@ def test_kv_overwrite_removes_stale_table_records(spark, scratch):
 
 
 def test_kv_empty_publish_changes_nothing(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv5", base=_seed(spark, scratch))
+    store = _seeded(spark, f"{scratch}/kv5")
     before = store_rows(spark, store)
     rep = publish(counts_records(spark, EVENTS).limit(0), store, "pageview", mode="overwrite")
     assert rep.sent == 0 and store_rows(spark, store) == before
 
 
 def test_two_stage_job_republishes_stored_sets_after_empty_run(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv6")
+    store = TableStore(f"{scratch}/kv6")
     events = spark.createDataFrame(EVENTS, EV_SCHEMA)
     target = ParquetTarget(f"{scratch}/sets")
     rep = pageview_publish(spark, events, target, store)
@@ -215,24 +217,63 @@ def test_two_stage_job_republishes_stored_sets_after_empty_run(spark, scratch):
     rep2 = pageview_publish(spark, events.limit(0), target, store)
     assert not rep2.written and rep2.publish.sent == 4
     assert store_rows(spark, store) == first
-    nothing = pageview_publish(spark, events.limit(0), ParquetTarget(f"{scratch}/none"), FileKVStore(f"{scratch}/kv7"))
+    nothing = pageview_publish(spark, events.limit(0), ParquetTarget(f"{scratch}/none"), TableStore(f"{scratch}/kv7"))
     assert nothing.publish.sent == 0
 
 
 def test_publish_reads_the_snapshot_it_stored(spark, scratch):
     events = spark.createDataFrame(EVENTS, EV_SCHEMA)
     target = ParquetTarget(f"{scratch}/snapshots", snapshot=True)
-    rep = pageview_publish(spark, events, target, FileKVStore(f"{scratch}/kv_snapshot"))
+    rep = pageview_publish(spark, events, target, TableStore(f"{scratch}/kv_snapshot"))
     assert rep.written and rep.publish.sent == 4
 
 
-def test_retried_task_leaves_one_copy(spark, scratch):
-    store = FileKVStore(f"{scratch}/kv_retry")
-    # A task that is run twice (a retry) writes the same file name again.
-    for _ in range(2):
-        w = store.writer(run_id=7, partition_id=3, kind="put")
-        w.replace_many([("pageview:a_true", {"size": "1"}), ("pageview:b_false", {"size": "2"})])
-        w.close()
-    files = data_files(f"{scratch}/kv_retry")
-    assert len(files) == 1
-    assert store_rows(spark, store) == {"pageview:a_true": {"size": "1"}, "pageview:b_false": {"size": "2"}}
+def test_kv_publish_of_null_keys_only_still_overwrites(spark, scratch):
+    store = _seeded(spark, f"{scratch}/kv8")
+    rep = publish(counts_records(spark, EVENTS).where("key IS NULL"), store, "pageview")
+    assert (rep.sent, rep.skipped, rep.deleted) == (0, 2, 2)
+    assert list(store_rows(spark, store)) == ["pageview2:k"]
+
+
+def test_any_file_system(spark, scratch):
+    """Through a scheme that only Hadoop's client knows."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sinks.link./data", f"file://{scratch}")
+    base = "viewfs://sinks/data"
+    for mode in ("error", "append", "overwrite", "append"):
+        write_parquet(spark.createDataFrame(A, SCHEMA), f"{base}/t", mode=mode, partition_by=["region"])
+    assert rows(spark, f"{base}/t") == sorted(A + A)
+    assert sorted(name for name in os.listdir(scratch) if not name.startswith(".")) == ["t"]
+    with pytest.raises(ValueError):
+        write_parquet(spark.read.parquet(f"{base}/t"), f"{base}/t/region=eu")
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.createDataFrame(B, SCHEMA), f"{base}/t", mode="error")
+    store = TableStore(f"{base}/kv")
+    publish(counts_records(spark, EVENTS), store, "pageview")
+    assert len(store_rows(spark, store)) == 4
+
+
+def test_query_runs_once_and_a_failed_one_loses_nothing(spark, scratch):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(i):
+        runs.add(1)
+        return i if i < 500 else 1 // 0
+
+    out = f"{scratch}/once"
+    for mode in ("overwrite", "overwrite", "append"):
+        before = runs.value
+        rep = write_parquet(spark.range(100).select(counted("id").alias("id")), out, mode=mode)
+        assert (rep.rows, runs.value - before) == (100, 100)
+    with pytest.raises(Exception, match="division"):
+        write_parquet(spark.range(1000).select(counted("id").alias("id")), out)
+    assert spark.read.parquet(out).count() == 200
+
+
+def test_rows_deleted_in_place(spark, scratch):
+    out = f"{scratch}/t"
+    write_parquet(spark.createDataFrame(A, SCHEMA), out)
+    write_parquet(spark.read.parquet(out).where("id <> 2"), out, in_place=True)
+    assert rows(spark, out) == [A[0], A[2]]
+    write_parquet(spark.read.parquet(out).where("id > 5"), out, in_place=True)
+    assert rows(spark, out) == []
