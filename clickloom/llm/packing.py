@@ -8,8 +8,11 @@ costs at most one partly filled sequence a block.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -121,51 +124,75 @@ def _exchange(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarra
     into another bin, against nothing, one or two smaller items, whenever
     that raises the sum of squared fills.  Ends when no bin can be saved any
     more or no exchange helps.
+
+    Bins that hold the same lengths are alike, so the search runs over the
+    different kinds of bins and how many there are of each.  Items are given to
+    bins by their length at the end.
     """
-    fill = np.bincount(bins, lengths).astype(np.int64)
-    fewest = -(-int(lengths.sum()) // capacity)
-    queue = [(int(f), b) for b, f in enumerate(fill) if f < capacity]
+    order = np.lexsort((-lengths, bins))
+    parts = np.split(lengths[order], np.flatnonzero(np.diff(bins[order])) + 1) if len(bins) else []
+    kinds = Counter(tuple(part.tolist()) for part in parts)
+    count, fewest = len(parts), -(-int(lengths.sum()) // capacity)
+    queue = [(sum(kind), kind) for kind in kinds if sum(kind) < capacity]
     heapq.heapify(queue)
-    while queue and np.count_nonzero(fill) > fewest:
-        had, source = heapq.heappop(queue)
-        if had != fill[source] or not had:
-            continue
-        while fill[source] and (step := _best_exchange(lengths, bins, fill, source, capacity)):
+    while queue and count > fewest:
+        _, source = heapq.heappop(queue)
+        while kinds[source] and count > fewest and (step := _best_exchange(kinds, source, capacity)):
             given, taken, target = step
-            gain = int(lengths[given].sum() - lengths[taken].sum())
-            bins[given], bins[taken] = target, source
-            fill[target] += gain
-            fill[source] -= gain
-            if fill[target] < capacity:
-                heapq.heappush(queue, (int(fill[target]), target))
-    return np.unique(bins, return_inverse=True)[1].astype(np.int64)
-
-
-def _best_exchange(lengths, bins, fill, source, capacity):
-    """Items to give, items to take back and the other bin, for the exchange
-    that moves most tokens out of ``source``; None if none helps."""
-    own = np.flatnonzero(bins == source)
-    gifts = [[i] for i in own] + [[i, j] for k, i in enumerate(own) for j in own[k + 1 :]]
-    gifts.sort(key=lambda g: -lengths[g].sum())
-    others = np.flatnonzero((fill > 0) & (fill < capacity))
-    others = others[others != source]
-    if not len(others):
-        return None
-    items = np.flatnonzero((fill[bins] < capacity) & (bins != source))
-    items = items[np.argsort(bins[items], kind="stable")]
-    pairs = [(items[:-k], items[k:]) for k in range(1, int(np.bincount(bins[items]).max(initial=1)))]
-    first = np.concatenate([a[bins[a] == bins[b]] for a, b in pairs] or [items[:0]])
-    second = np.concatenate([b[bins[a] == bins[b]] for a, b in pairs] or [items[:0]])
-    for gift in gifts:
-        size = int(lengths[gift].sum())
-        for back, where, taken in (
-            (np.zeros(len(others), np.int64), others, None),
-            (lengths[items], bins[items], (items,)),
-            (lengths[first] + lengths[second], bins[first], (first, second)),
-        ):
-            gain = size - back
-            good = (gain > 0) & (fill[where] + gain <= capacity) & (fill[where] + gain > fill[source])
-            if good.any():
-                best = int(np.argmax(np.where(good, gain, 0)))
-                return gift, [int(t[best]) for t in taken or ()], int(where[best])
-    return None
+            kinds[source] -= 1
+            kinds[target] -= 1
+            left, grown = _changed(source, given, taken), _changed(target, taken, given)
+            for kind in filter(None, (left, grown)):
+                kinds[kind] += 1
+                if sum(kind) < capacity:
+                    heapq.heappush(queue, (sum(kind), kind))
+            count -= not left
+            source = left or source
+    items: dict[int, list[int]] = defaultdict(list)
+    for item, size in enumerate(lengths.tolist()):
+        items[size].append(item)
+    out = np.empty(len(lengths), np.int64)
+    for number, kind in enumerate(kinds.elements()):
+        for size in kind:
+            out[items[size].pop()] = number
+    return out
+
+
+def _changed(kind: tuple[int, ...], less: tuple[int, ...], more: tuple[int, ...]) -> tuple[int, ...]:
+    kept = list(kind)
+    for size in less:
+        kept.remove(size)
+    return tuple(sorted(kept + list(more), reverse=True))
+
+
+@lru_cache(maxsize=100_000)
+def _choices(kind: tuple[int, ...], n: int) -> tuple[list[int], list[tuple[int, ...]]]:
+    """Different ways to take ``n`` items out of a bin: their sums in order,
+    and the lengths taken."""
+    if not n:
+        return [0], [()]
+    sizes = Counter(kind)
+    chosen = list(combinations(sizes, n)) + [(size, size) for size, held in sizes.items() if n == 2 and held > 1]
+    chosen.sort(key=sum)
+    return [sum(c) for c in chosen], chosen
+
+
+def _best_exchange(kinds: Counter, source: tuple[int, ...], capacity: int):
+    """Lengths to give, lengths to take back and the other kind of bin, for the
+    exchange that moves most tokens out of ``source``; None if none helps."""
+    fill = sum(source)
+    others = [(sum(kind), kind) for kind, held in kinds.items() if held > (kind == source) and sum(kind) < capacity]
+    best, most = None, 0
+    for gift in _choices(source, 2)[1] + _choices(source, 1)[1]:
+        size = sum(gift)
+        for full, kind in others:
+            # Take back as little as the other bin's space allows.
+            least = max(0, full + size - capacity)
+            if size - least <= most or full + size - least <= fill:
+                continue
+            for back in (1, 2) if least else (0,):
+                sums, chosen = _choices(kind, back)
+                k = bisect_left(sums, least)
+                if k < len(sums) and size - sums[k] > most and full + size - sums[k] > fill:
+                    best, most = (gift, chosen[k], kind), size - sums[k]
+    return best

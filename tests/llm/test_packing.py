@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 import pytest
@@ -72,3 +73,11 @@ def test_few_more_bins_than_the_total_needs():
 def test_too_long_rows_raise():
     with pytest.raises(ValueError):
         packed_bins(np.array([5, 11]), 10)
+
+
+def test_even_lengths_take_no_longer_than_mixed_ones():
+    """Bins that hold the same lengths are searched once, not one by one."""
+    for lengths, bins in ((np.full(100_000, 600), 100_000), (np.full(100_000, 400), 50_000)):
+        start = time.process_time()
+        assert len(np.unique(packed_bins(lengths, 1024))) == bins
+        assert time.process_time() - start < 20
