@@ -9,6 +9,8 @@ best are compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -33,13 +35,10 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def _usable(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
-    """Vectors of the most common length that are not zero and hold finite
-    numbers only."""
+    """Vectors that are not zero and hold finite numbers only."""
     cast = vectors.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("vec_id"), F.col(column).cast("array<float>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = cast.where(F.coalesce(finite, F.lit(False)))
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.where(F.size("vector") == (length.n if length else 0))
+    return cast.where(F.coalesce(finite, F.lit(False)))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -53,20 +52,37 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
     return np.array(list(dict.fromkeys(tuple(r.vector) for r in rows))[:PIVOTS], np.float32)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
+def nearest(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 10,
+    id_column: str = "vec_id",
+    column: str = "embedding",
+    read: int = READ,
+    share: float = SHARE,
+) -> DataFrame:
     """The ``k`` nearest other vectors of every row that ``is_query`` marks.
 
     ``is_query`` is a condition on ``vec_id``.  Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``, the Euclidean distance in double
     precision; ties go to the smaller id.  With fewer than ``k`` candidates
-    all are returned.  Vectors that are NULL, zero, of an uncommon length or
-    hold NULL or non-finite numbers take no part.
+    all are returned.  Vectors that are NULL, zero or hold NULL or non-finite
+    numbers take no part.  Vectors of different lengths are searched apart.
+    Rows that repeat an id count once.
+
+    A query reads the lists of ``read`` pivots and compares a ``share`` of each
+    exactly.  With ``PIVOTS`` and 1.0 it compares every vector.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
     usable = _usable(vectors, id_column, column).checkpoint()
-    if usable.isEmpty():
+    lengths = [row[0] for row in usable.select(F.size("vector")).distinct().collect()]
+    if not lengths:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.union, [_nearest(usable.where(F.size("vector") == n), is_query, k, read, share) for n in lengths])
+
+
+def _nearest(usable: DataFrame, is_query: Column, k: int, wanted: int, share: float) -> DataFrame:
     pivots = _pivots(usable)
     order = min(ORDER, len(pivots))
 
@@ -92,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
         for batch in batches:
             near = _matrix(batch["pivots"])
             needed = (np.cumsum(sizes[near], axis=1) < enough).sum(1) + 1
-            read = [row[: max(READ, n)] for row, n in zip(near, needed)]
+            read = [row[: max(wanted, n)] for row, n in zip(near, needed)]
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], pa.array([r[:order] for r in near]), pa.array(read)], ["vec_id", "vector", "pivots", "read"])
 
     queries = ordered.where(is_query).mapInArrow(lists, "vec_id bigint, vector array<float>, pivots array<int>, read array<int>")
@@ -104,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     listed = posted.withColumn("block", F.pmod(F.xxhash64("vec_id"), number_of_blocks).cast("int"))
 
     def search(asking: pa.Table, list_: pa.Table) -> pa.Table:
-        return _search(asking, list_, len(pivots), k)
+        return _search(asking, list_, len(pivots), k, share)
 
     found = asked.groupBy("pivot", "block").cogroup(listed.groupBy("pivot", "block")).applyInArrow(search, FOUND).distinct()
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -118,13 +134,14 @@ def _places(orders: np.ndarray, pivots: int) -> np.ndarray:
     return places
 
 
-def _search(asking: pa.Table, posted: pa.Table, pivots: int, k: int) -> pa.Table:
+def _search(asking: pa.Table, posted: pa.Table, pivots: int, k: int, share: float) -> pa.Table:
     """The ``k`` nearest posted vectors of each query."""
     queries, ids, scores = [], [], []
     if asking.num_rows and posted.num_rows:
+        posted = posted.take(np.unique(posted["vec_id"].to_numpy(), return_index=True)[1])
         vec_ids, vectors, orders = posted["vec_id"].to_numpy(), _matrix(posted["vector"]), _matrix(posted["pivots"])
         places = _places(orders, pivots)
-        kept = min(len(vec_ids), max(LEAST, int(SHARE * len(vec_ids)))) - 1
+        kept = min(len(vec_ids), max(LEAST, int(share * len(vec_ids)))) - 1
         asked = _places(_matrix(asking["pivots"]), pivots)
         for query_id, vector, place in zip(asking["vec_id"].to_numpy(), _matrix(asking["vector"]), asked):
             footrule = np.abs(places - place).sum(1, dtype=np.int32)
