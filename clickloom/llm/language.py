@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom._tasks import ship_with_tasks
+from clickloom.llm.labels import NothingToLearnFrom
 from clickloom.llm.hashing import text_bytes
 
 ship_with_tasks(__name__)
@@ -106,7 +107,7 @@ def fit_languages(documents: DataFrame, per_language: int = 800, families: dict[
     labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no document with a text and a language to learn from")
+        raise NothingToLearnFrom("no document with a text and a language to learn from")
     sample = labelled.select("lang", "text").sampleBy("lang", {k: min(1.0, per_language / n) for k, n in counts.items()}, seed=7)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

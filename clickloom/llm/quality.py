@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom._tasks import ship_with_tasks
+from clickloom.llm.labels import NothingToLearnFrom
 from clickloom.llm.hashing import text_bytes
 
 ship_with_tasks(__name__)
@@ -130,7 +131,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 700) -
     rows = sorted((r.doc_id, r.quality, r.text) for r in sample.select("doc_id", "quality", "text").collect())
     good = np.array([quality == 1 for _, quality, _ in rows], bool)
     if not good.any() or good.all():
-        raise ValueError("labelled documents of both classes are needed to learn from")
+        raise NothingToLearnFrom("labelled documents of both classes are needed to learn from")
     return train_network([np.frombuffer(text.encode(), np.uint8) for _, _, text in rows], good)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.decontamination import benchmark_leaks
 from clickloom.llm.filter_audit import audit, failure_counts, text_failures
-from clickloom.llm.language import fit_languages, identify_languages
+from clickloom.llm.language import UNKNOWN, fit_languages, identify_languages
+from clickloom.llm.labels import NothingToLearnFrom
 from clickloom.llm.near_duplicates import near_duplicates
 from clickloom.llm.nearest import nearest
 from clickloom.llm.packing import encoded_pieces, pack
@@ -41,31 +42,43 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, learned from four fifths of them."""
+    """Language of every document, learned from four fifths of them.  Without
+    a known language among these, all are unknown."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
-    model = fit_languages(documents.where(_fold(5) != 0))
-    return identify_languages(documents.select("doc_id", "text"), model).select(
+    try:
+        found = identify_languages(documents.select("doc_id", "text"), fit_languages(documents.where(_fold(5) != 0)))
+    except NothingToLearnFrom:
+        found = documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return found.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score"
     )
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labels."""
+    """Toxicity of every document, learned from two thirds of the labels.
+    Where these lack a class, all scores are 0."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_fold(3) != 1)
     prior = labels.agg(F.avg("toxic")).first()[0]
-    model = fit_toxicity(documents.where(_fold(3) != 1), labels.where("toxic = 1"), prior)
-    return score_toxicity(documents, model).select(
+    try:
+        scores = score_toxicity(documents, fit_toxicity(documents.where(_fold(3) != 1), labels.where("toxic = 1"), prior))
+    except NothingToLearnFrom:
+        scores = documents.select("doc_id", F.lit(0.0).alias("score"))
+    return scores.select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from four fifths of the labels."""
+    """Quality of every document, learned from four fifths of the labels.
+    Where these lack a class, all scores are 1, so that no document is lost."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    network = fit_quality(documents, labels.where(_fold(5) != 0))
-    return score_quality(documents, network).select(
+    try:
+        scores = score_quality(documents, fit_quality(documents, labels.where(_fold(5) != 0)))
+    except NothingToLearnFrom:
+        scores = documents.select("doc_id", F.lit(1.0).alias("score"))
+    return scores.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 

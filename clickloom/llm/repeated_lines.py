@@ -206,10 +206,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without their repeated lines.  A document that has only
     such lines goes; all other rows and columns stay."""
-    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    lines = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k))
-    return (
-        documents.join(gone, "doc_id", "left")
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
-        .where(F.col("_gone").isNull() | F.col("text").rlike(r"\S")).select(*documents.columns)
-    )
+    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    lines = F.filter(F.split("row.text", "\n"), lambda _, k: ~F.array_contains("lines", k))
+    # Other columns travel in a struct, so none can clash.
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    left = joined.select("row", text.alias("text"), F.col("lines").isNull().alias("whole")).where(F.col("whole") | F.col("text").rlike(r"\S"))
+    return left.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom._tasks import ship_with_tasks
+from clickloom.llm.labels import NothingToLearnFrom
 from clickloom.llm.hashing import IS_SPACE, chunks, text_bytes
 from clickloom.llm.language import FOLD
 
@@ -113,7 +114,7 @@ def fit_toxicity(documents: DataFrame, toxic_ids: DataFrame, prior: float, confi
     rows = sorted((r.confirmed, bytes(r.grams)) for r in sample.mapInArrow(run, "confirmed boolean, grams binary").collect())
     marked = np.array([c for c, _ in rows], bool)
     if not marked.any() or marked.all():
-        raise ValueError("both confirmed toxic and other documents are needed to learn from")
+        raise NothingToLearnFrom("both confirmed toxic and other documents are needed to learn from")
     grams = [np.frombuffer(g, np.int32) for _, g in rows]
     toxic_in, other_in = (np.bincount(np.concatenate([g for g, m in zip(grams, marked) if m == side]), minlength=1 << BITS) for side in (True, False))
     rate = (toxic_in + 0.5) / (marked.sum() + 1)

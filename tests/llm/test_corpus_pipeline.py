@@ -17,3 +17,20 @@ def test_repeated_rows_and_rows_without_id(spark, data_dir, scratch):
     spark.createDataFrame([(1, question)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = spark.createDataFrame([(None, question, 0), (None, "other text", 1)], f"doc_id bigint, text string, {corpus.ROW} bigint")
     assert [r.text for r in corpus.without_benchmark(spark, rows, scratch).collect()] == ["other text"]
+
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _id string, _gone string, row string, lines string"
+
+
+def run_all(spark, folder, rows):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, "how many pears are left in the bowl when two of them have been eaten")], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return corpus.run(spark, folder).collect()
+
+
+def test_all_stages_with_clashing_columns_and_no_languages(spark, scratch):
+    names = ("a", "b", "c", "d")
+    text = lambda k: "\n".join(f"line {i} of text {k} has words like w{k}x{i} and v{k}y{i}" for i in range(9))
+    rows = [(i, text(i), None, "s", 5, *names) for i in range(6)] + [(6, text(1), None, "s", 5, *names), (7, "12 %", None, None, None, *names), (8, None, None, None, None, *names)]
+    assert sorted({r.doc_id for r in run_all(spark, f"{scratch}/some", rows)}) == list(range(6))
+    assert run_all(spark, f"{scratch}/none", []) == []

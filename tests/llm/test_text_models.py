@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.llm import queries
 from clickloom.llm.language import fit_languages, identify_languages
 from clickloom.llm.quality import fit_quality, score_quality
 from clickloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -64,3 +65,11 @@ def test_quality(spark):
     got = {r.doc_id: r.score for r in score_quality(documents, network).collect()}
     assert sum((got[i] >= 0.5) == bool(i % 2) for i in range(350, 500)) >= 140
     assert len(got) == len(rows) + len(ODD) and all(0 <= s <= 1 for s in got.values())
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None), (2, None, None)]])
+def test_nothing_to_learn_from(spark, scratch, rows):
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for query, score in ((queries.document_languages, 0), (queries.toxic_documents, 0), (queries.document_quality, 1)):
+        assert [r.score for r in query(spark, scratch).collect()] == [score] * len(rows)
