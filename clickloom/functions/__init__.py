@@ -1,6 +1,6 @@
 """Column functions: JSON fields, composite keys, UTC time buckets, URLs."""
 
-from clickloom.functions.json import json_field, strict_json_object
+from clickloom.functions.json import json_field, json_literal, strict_json_object
 from clickloom.functions.keys import composite_key
 from clickloom.functions.time import (
     utc_date,
@@ -13,6 +13,7 @@ from clickloom.functions.urls import normalized_url, plain_url, referrer_host
 __all__ = [
     "composite_key",
     "json_field",
+    "json_literal",
     "normalized_url",
     "plain_url",
     "referrer_host",

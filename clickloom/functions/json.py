@@ -31,6 +31,20 @@ def json_field(props: Column | str, key: str) -> Column:
     return F.try_element_at(F.from_json(props, "map<string,string>"), F.lit(key))
 
 
+def json_literal(props: Column | str, key: str) -> Column:
+    """Like :func:`json_field`, with numbers as they are written.
+
+    Parsing gives ``1.5`` for ``1.50`` and ``1000.0`` for ``1e3``.  The written
+    form is the first unquoted number after the key that has the same value; it
+    is looked up only for values that begin like a number."""
+    props = F.col(props) if isinstance(props, str) else props
+    value = json_field(props, key)
+    name = "".join(rf"\x{ord(c):02x}" if c.isascii() and not c.isalnum() else c for c in key)
+    written = F.regexp_extract_all(props, F.lit(rf"""["']{name}["']\s*:\s*(-?[0-9][0-9.eE+-]*)"""), F.lit(1))
+    same = F.get(F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double")), F.lit(0))
+    return F.when(F.substring(value, 1, 1).isin("-", *"0123456789"), F.coalesce(same, value)).otherwise(value)
+
+
 STRICT_JSON_TYPE = T.StructType(
     [
         T.StructField("is_object", T.BooleanType(), False),

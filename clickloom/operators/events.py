@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions import json_field, strict_json_object, utc_date, utc_floor
+from clickloom.functions import json_literal, strict_json_object, utc_date, utc_floor
 from clickloom.operators.pageviews import FLAG, PAGE_VIEWS_SQL, URL, is_pageview, page_view_fields
 
 EVENT_COLUMNS = [
@@ -157,7 +157,7 @@ KNOWN_PROPERTIES = [URL, FLAG, "referrer", "utm_source", "durationMs"]
 def json_extract(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """event_id plus one text column per known property key."""
     keys = keys or KNOWN_PROPERTIES
-    return events.select("event_id", *[json_field("properties", k).alias(k) for k in keys])
+    return events.select("event_id", *[json_literal("properties", k).alias(k) for k in keys])
 
 
 def flag_value_counts(events: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def page_rank(
     rank(u) * w(u,v) / W(u) + sum over dangling d' of rank(d')/N)``.
 
     Nodes are every endpoint of an edge; ranks sum to 1.  Rounds stop when
-    the L1 change falls below ``tol``.
+    the L1 change falls below ``tol``; reaching ``max_rounds`` first raises.
 
     Each round is one join of the rank table with the link table, which
     also holds a zero-weight self link per node to carry the node's own row
@@ -92,6 +92,8 @@ def page_rank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return ranks.select(F.col("node").alias("pageUrl"), "rank")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.decontamination import benchmark_leaks
 from clickloom.llm.language import UNKNOWN, fit_languages, identify_languages
+from clickloom.llm.labels import NothingToLearnFrom
 from clickloom.llm.near_duplicates import near_duplicates
 from clickloom.llm.packing import encoded_pieces, pack
 from clickloom.llm.repeated_lines import without_repeated_lines
@@ -29,16 +30,21 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a language; texts without letters go."""
-    identified = identify_languages(docs, fit_languages(docs))
-    return identified.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+    """Documents whose text has a language; texts without letters go.  Where no
+    document says its language there is no model, and only letters count."""
+    try:
+        kept = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    except NothingToLearnFrom:
+        kept = docs.where(docs["text"].rlike(r"\p{L}"))
+    return kept.select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones."""
-    numbered = docs.withColumnsRenamed({"doc_id": "_id", ROW: "doc_id"})
-    kept = without_repeated_lines(numbered).withColumnsRenamed({"doc_id": ROW, "_id": "doc_id"})
-    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
+    numbered = docs.select(F.col(ROW).alias("doc_id"), "text", F.struct("*").alias("row"))
+    kept = without_repeated_lines(numbered)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return kept.select(*[changed[c].alias(c) if c in changed else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

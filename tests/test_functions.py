@@ -3,7 +3,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickloom.functions import composite_key, referrer_host, utc_date, utc_floor, utc_hour, utc_week_start
+from clickloom.functions import json_literal, composite_key, referrer_host, utc_date, utc_floor, utc_hour, utc_week_start
 
 
 def test_utc_buckets_ignore_session_zone(spark):
@@ -41,3 +41,13 @@ def test_json_field_takes_the_first_of_repeated_keys(spark):
     rows = [('{"a":null,"b":1,"a":"x"}',), ('{"a":"y","a":"x"}',), ("{'a':'z'} rest",), ("[1]",), (None,)]
     df = spark.createDataFrame(rows, "p string")
     assert [r[0] for r in df.select(json_field("p", "a")).collect()] == [None, "y", "z", None, None]
+
+
+def test_numbers_stay_as_written(spark):
+    texts = {
+        '{"durationMs": 1.50}': "1.50", '{"durationMs":1e3,"x":1}': "1e3", '{"x":{"durationMs":7},"durationMs":-0.10}': "-0.10",
+        '{"durationMs":"2.50"}': "2.50", "{'durationMs':12}": "12", '{"durationMs":true}': "true", '{"durationMs":"1-2"}': "1-2",
+        '{"durationMs":12345678901234567890}': "12345678901234567890", '{"x":1}': None, "none": None, '{"durationMs":3.0} tail': "3.0",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_literal("t", "durationMs").alias("v")).collect()
+    assert {r.t: r.v for r in rows} == texts
