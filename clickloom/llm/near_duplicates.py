@@ -7,16 +7,15 @@ finds those links with partition-and-enumerate signatures:
 * Sets fall into overlapping size bands, so that any two sets that could
   link share a band.  Within a band, linked sets differ in at most ``k``
   shingles.
-* Each band cuts the domain of shingle hashes into ``m`` ranges.  Shingles
-  that differ touch at most ``k`` ranges, so with ``m > k`` some range holds
-  the same shingles in both sets.  The contents of each non-empty range are
-  one signature.  For large bands ``m`` is smaller than ``k``: two linked
-  sets then still agree on about ``SURE`` ranges on average.
-* A set leaves out the signatures that most other sets share, as many as it
-  can spare and still meet every set it could link with.  In large bands that
-  holds but for a probability of ``exp(-MISS)``, for pairs right at the
-  threshold.  Passages that many unlike documents hold so bring few
-  comparisons.
+* Each band cuts the domain of shingle hashes into more than ``k`` ranges.
+  The contents of each non-empty range are one signature.  Shingles that
+  differ touch at most ``k`` ranges, so linked sets share all other
+  signatures, whatever their size.
+* A set keeps only its ``k + 1 + s`` least signatures, in the order of their
+  hashes.  Linked sets then still share ``s + 1``.
+* Of these it leaves out the ``s`` that most other sets share, and still
+  meets every set it links with.  Passages that many unlike documents hold so
+  bring few comparisons.
 * Sets with an equal signature are compared exactly, first with one centre
   per signature, so a group of thousands of copies costs a few comparisons
   each.  Then sets that share a signature but are not yet in one component
@@ -27,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, exp, log, sqrt
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -43,33 +42,32 @@ ship_with_tasks(__name__)
 
 WIDTH = 5
 PERCENT = 80
-# Linked sets of a large band agree on this many ranges on average, at least.
-SURE = 42
-# A linked pair of a large band agrees on fewer ranges than a set can spare with a probability of exp(-MISS) at most.
-MISS = 16
+# Largest set size of a band, in smallest ones.
+SPAN = 3
+# Signatures that a set keeps beyond those it needs, to leave out the most shared ones.
+SPARE = 24
 
 
 @lru_cache(maxsize=None)
 def _band(number: int, percent: int) -> tuple[float, float, int]:
     """Smallest and largest set size of a band, and its number of ranges."""
-    low = percent / (100 - percent) * (2 * percent / 100) ** number
-    high = 2 * low
-    apart = int(2 * high * (100 - percent) / (100 + percent) + 1e-9)
-    ranges = ceil(1.25 * apart) + 2
-    # Fewest ranges of which SURE stay untouched when `apart` shingles differ.
-    few = max(2, apart // 8)
-    while few < ranges and few * exp(apart * log(1 - 1 / few)) < SURE:
-        few += max(1, few // 64)
-    return low, high, min(few, ranges)
+    low = percent / (100 - percent) * (SPAN * percent / 100) ** number
+    high = SPAN * low
+    return low, high, ceil(1.25 * _most_apart(2 * high, percent)) + 2
+
+
+def _most_apart(sizes: float, percent: int) -> int:
+    """Shingles in which two linked sets can differ, from the sum of their sizes."""
+    return int(sizes * (100 - percent) / (100 + percent) + 1e-9)
 
 
 def _bands(size: int, percent: int) -> Iterator[tuple[int, float, int]]:
+    if percent <= 50:
+        raise ValueError("the similarity must be above 50 percent")
     least = percent / (100 - percent)
-    if size < least or percent <= 50:
-        if percent <= 50:
-            raise ValueError("the similarity must be above 50 percent")
+    if size < least:
         return
-    top = int(log(size / least) / log(2 * percent / 100) + 1e-9) + 1
+    top = int(log(size / least) / log(SPAN * percent / 100) + 1e-9) + 1
     for number in range(max(0, top - 3), top + 1):
         low, high, ranges = _band(number, percent)
         if low <= size <= high:
@@ -90,12 +88,13 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, n
         cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         salt = mix(np.array([number + 1], np.uint64))
         found = mix(np.add.reduceat(shingles, cuts) * BASE + place[cuts] + salt)
-        apart = int((size + min(100 * size / percent, high)) * (100 - percent) / (100 + percent) + 1e-9)
-        agreeing = len(found) * exp(apart * log(1 - 1 / ranges))
-        spare = max(len(found) - apart - 1, int(agreeing - sqrt(2 * MISS * agreeing)) if agreeing > 2 * MISS else -1)
+        apart = _most_apart(size + min(100 * size / percent, high), percent)
+        spare = min(len(found) - apart - 1, SPARE)
         if spare < 0:
             # Too few non-empty ranges to be sure of a common one: two such sets meet on any common shingle.
             found = np.concatenate((found, mix(shingles + salt)))
+        else:
+            found = np.sort(found)[: apart + 1 + spare]
         yield number, spare, found
 
 
@@ -160,8 +159,8 @@ def _shared_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Sets by signature, for the signatures through which a set must meet
     others.
 
-    A set can do without its ``spare`` most shared signatures: of the ranges
-    that two linked sets agree on, both then still keep the least shared one.
+    A set can do without its ``spare`` most shared signatures: of those that
+    two linked sets have in common, both then still keep the least shared one.
     What remains of most sets are signatures that no other set has.
     """
     # Sets that have met are spread out, so a passage in every document fills no task.

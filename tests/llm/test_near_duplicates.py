@@ -1,7 +1,9 @@
 import random
 import re
 
-from clickloom.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from clickloom.llm.near_duplicates import near_duplicates, signatures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,6 +59,37 @@ def test_matches_brute_force_around_the_threshold(spark):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_long_texts_right_at_the_threshold(spark):
+    # Made-up texts of 45 words for each changed one: one more word links them, one word less does not.
+    rows, want = [], []
+    for i, (changes, extra) in enumerate([(30, 0), (30, -1), (60, 0), (60, -1), (110, 1), (110, -1)]):
+        words = [f"d{i}w{k}" for k in range(45 * changes + 4 + extra)]
+        other = list(words)
+        for k in range(changes):
+            other[20 + 40 * k] = "changed"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+        want += [(2 * i, len(words) - 4, 2 * i), (2 * i + 1, len(words) - 4, 2 * i + (extra < 0))]
+    assert found(spark, rows) == want == brute_force(rows)
+
+
+def test_linked_sets_of_any_size_always_meet():
+    # Of the signatures they have in common, linked sets keep at least one, whichever each leaves out.
+    rng = np.random.default_rng(5)
+    for size in [4, 5, 9, 10, 23, 24, 60, 139, 400, 1000, 3000, 20000]:
+        for grown in (1.0, 1.1, 1.25):
+            other = int(size * grown)
+            common = -(-80 * (size + other) // 180)
+            if common > size:
+                continue
+            shingles = rng.integers(0, 2**64, size + other - common, np.uint64)
+            a, b = np.sort(shingles[:size]), np.sort(shingles[size - common :])
+            of_b = {band: (spare, set(found.tolist())) for band, spare, found in signatures(b, 80)}
+            assert any(
+                len(of_b[band][1].intersection(found.tolist())) > max(spare, of_b[band][0], 0)
+                for band, spare, found in signatures(a, 80) if band in of_b
+            ), (size, other)
+
+
 def test_odd_rows(spark):
     rows = [(9, None), (8, ""), (7, " \n\t "), (6, "One"), (5, "one"), (4, "a b c d"), (3, "A  b\nc d"), (2, "a b c"), (2, "a b c"), (1, "é É")]
     assert found(spark, rows) == sorted(
