@@ -13,12 +13,14 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom._tasks import ship_with_tasks
 from clickloom.llm.hashing import BASE, INVERSE_BASE, chunks, mix, text_bytes, word_hashes
+from clickloom.operators.graph import connected_components
 from clickloom.session import shared_dir
 
 ship_with_tasks(__name__)
@@ -29,6 +31,11 @@ LEAST_WORDS = 3
 EDITED_WORDS = 8
 # Kinds of variants: the line itself, without one word, and without the word at one place.
 WHOLE, WITHOUT, CHANGED = range(3)
+# A line without a word meets the line that lacks it; lines with a changed word at one place meet each other.
+MET = {WHOLE: WITHOUT, WITHOUT: WHOLE, CHANGED: CHANGED}
+# After so many rounds over all lines, groups of at most so many variants are settled whole.
+ROUNDS = 3
+GROUP_VARIANTS = 100_000
 LINES = "doc_id bigint, line int, whole bigint, halves array<bigint>"
 
 
@@ -126,15 +133,60 @@ def within_one_edit(a: str, b: str) -> bool:
     return x[same + (len(x) >= len(y)) :] == y[same + (len(y) >= len(x)) :]
 
 
+def _settle_group(variants: pd.DataFrame) -> pd.DataFrame:
+    """Goes through the lines of one group in order: a line stays if no
+    earlier line that stays shares a variant with it."""
+    earliest: dict[tuple[int, int], int] = {}
+    rows = []
+    for (doc_id, line), of_line in variants.groupby(["doc_id", "line"], sort=True):
+        own = list(zip(of_line["variant"], of_line["kind"]))
+        kept = min((earliest[v, MET[kind]] for v, kind in own if (v, MET[kind]) in earliest), default=None)
+        if kept is None:
+            for key in own:
+                earliest.setdefault(key, (doc_id, line))
+        rows.append((doc_id, line, *(kept or (None, None))))
+    return pd.DataFrame(rows, columns=["doc_id", "line", "kept_doc_id", "kept_line"]).astype({"kept_doc_id": "Int64", "kept_line": "Int32"})
+
+
+def _settled_groups(lines: DataFrame) -> DataFrame:
+    """Settles every group of near lines that is small enough for one task."""
+    open_variants = lines.where("NOT stays").select("variant").distinct()
+    held = lines.join(open_variants, "variant").withColumn("node", F.xxhash64("place")).checkpoint()
+    hubs = held.groupBy("variant").agg(F.min("node").alias("hub"))
+    groups = connected_components(held.join(hubs, "variant").select("node", "hub"), "node", "hub")
+    placed = held.join(groups, "node").checkpoint()
+    small = placed.groupBy("label").count().where(F.col("count") <= GROUP_VARIANTS).select("label")
+    settled = (
+        placed.join(small, "label").select("label", "variant", "kind", "place.*").groupBy("label")
+        .applyInPandas(_settle_group, "doc_id bigint, line int, kept_doc_id bigint, kept_line int")
+    )
+    kept = F.when(F.col("kept_doc_id").isNotNull(), F.struct(F.col("kept_doc_id").alias("doc_id"), F.col("kept_line").alias("line")))
+    return settled.select(F.struct("doc_id", "line").alias("place"), kept.alias("kept"), F.col("kept_doc_id").isNotNull().alias("goes")).checkpoint()
+
+
+def _settled_firsts(lines: DataFrame) -> DataFrame:
+    """Settles the lines whose earlier neighbours are settled."""
+    earliest = lines.groupBy("variant").agg(*(
+        F.min(F.when((F.col("kind") == other) & (F.col("stays") == stays), F.col("place"))).alias(f"{name}_{kind}")
+        for kind, other in MET.items() for name, stays in (("kept", True), ("open", False))
+    ))
+    own = lambda name: F.min(F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"{name}_{kind}")) for kind in MET))).alias(name)
+    return (
+        lines.where("NOT stays").join(earliest, "variant").groupBy("place").agg(own("kept"), own("open"))
+        .select("place", "kept", F.expr("coalesce(kept < place, false)").alias("goes"), F.expr("coalesce(open >= place, true)").alias("first"))
+        .where("goes OR first").drop("first").checkpoint()
+    )
+
+
 def _repeats_of_staying_lines(variants: DataFrame) -> DataFrame:
     """Lines that share a variant with an earlier line that stays, and the
     earliest such line.
 
-    A line stays if no earlier line that stays is near it.  Each round settles
-    the lines whose earlier neighbours are settled.
+    A line stays if no earlier line that stays is near it.  A few rounds over
+    all lines settle most of them.  What is left are chains of near lines:
+    each small group of these is settled at once, so that a long chain needs
+    no round for each of its links.
     """
-    # A line without a word meets the line that lacks it; lines with a changed word at one place meet each other.
-    met = {WHOLE: WITHOUT, WITHOUT: WHOLE, CHANGED: CHANGED}
     of = lambda kind: F.when(F.col("kind") == kind, F.col("place"))
     shared = variants.groupBy("variant").agg(
         F.min(of(CHANGED)).alias("least"), F.max(of(CHANGED)).alias("most"), F.min(of(WHOLE)).alias("whole"), F.min(of(WITHOUT)).alias("without")
@@ -142,16 +194,7 @@ def _repeats_of_staying_lines(variants: DataFrame) -> DataFrame:
     lines = variants.join(shared, "variant").distinct().withColumn("stays", F.lit(False)).checkpoint()
     gone = []
     while not lines.where("NOT stays").isEmpty():
-        earliest = lines.groupBy("variant").agg(*(
-            F.min(F.when((F.col("kind") == other) & (F.col("stays") == stays), F.col("place"))).alias(f"{name}_{kind}")
-            for kind, other in met.items() for name, stays in (("kept", True), ("open", False))
-        ))
-        own = lambda name: F.min(F.coalesce(*(F.when(F.col("kind") == kind, F.col(f"{name}_{kind}")) for kind in met))).alias(name)
-        settled = (
-            lines.where("NOT stays").join(earliest, "variant").groupBy("place").agg(own("kept"), own("open"))
-            .select("place", "kept", F.expr("coalesce(kept < place, false)").alias("goes"), F.expr("coalesce(open >= place, true)").alias("first"))
-            .where("goes OR first").checkpoint()
-        )
+        settled = _settled_groups(lines) if len(gone) % (ROUNDS + 1) == ROUNDS else _settled_firsts(lines)
         gone.append(settled.where("goes").select("place", "kept"))
         lines = (
             lines.join(settled.select("place", "goes"), "place", "left").where("goes IS NULL OR NOT goes")

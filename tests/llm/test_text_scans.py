@@ -111,6 +111,17 @@ def test_lines_near_a_removed_line_stay(spark):
     assert sorted((r.doc_id, r.kept_doc_id) for r in repeated_lines(table).collect()) == [(1, 0), (3, 2)]
 
 
+def test_long_chains_of_near_lines(spark):
+    # Made-up lines, each one word from the line before.
+    words = [f"w{i}" for i in range(8)]
+    lines = []
+    for i in range(60):
+        words[i % 8] = f"x{i}"
+        lines.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.kept_doc_id) for r in repeated_lines(table).collect()) == [(i, i - 1) for i in range(1, 60, 2)]
+
+
 def test_nearest_returns_exact_scores_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 8)).astype(np.float32)
