@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from clickloom._tasks import ship_with_tasks
 from clickloom.llm.hashing import BASE, mix, shingle_sets
 from clickloom.operators.graph import connected_components
-from clickloom.session import shared_dir
+from clickloom.session import run_dir
 
 ship_with_tasks(__name__)
 
@@ -155,7 +155,13 @@ def _signature_rows(width: int, percent: int):
     return run
 
 
-def _shared_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """The table, written to ``path`` and read from there."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _shared_signatures(texts: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Sets by signature, for the signatures through which a set must meet
     others.
 
@@ -165,60 +171,74 @@ def _shared_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     # Sets that have met are spread out, so a passage in every document fills no task.
     meeting = Window.partitionBy("sig", "apart").orderBy("set_key")
-    shared = (
+    shared = _stored(
         texts.mapInArrow(_signature_rows(width, percent), SIGNATURES)
         .withColumn("apart", F.when(F.col("met") == 2, F.pmod("set_key", F.lit(1024))))
         .withColumns({"before": F.lag("set_key").over(meeting), "after": F.lead("set_key").over(meeting)})
         .where("met > 0 OR before != set_key OR after != set_key")
         .select("sig", "set_key", "band", "spare")
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        f"{folder}/shared",
     )
     sharers = shared.groupBy("sig").agg(F.count(F.lit(1)).alias("sharers"))
     of_set = Window.partitionBy("set_key", "band")
-    return (
+    return _stored(
         shared.join(sharers, "sig")
         .withColumn("place", F.row_number().over(of_set.orderBy(F.desc("sharers"), "sig")))
         .withColumn("weight", F.sum("sharers").over(of_set))
-        .where("place > spare").select("sig", "set_key", "weight").checkpoint()
+        .where("place > spare").select("sig", "set_key", "weight"),
+        f"{folder}/signatures",
     )
 
 
-SETS = "set_key bigint, shingles array<bigint>, size int, odd array<bigint>"
+SETS = "set_key bigint, text string, size int, odd array<bigint>"
 
 
 def _sets(width: int):
-    """Shingles of every text, and for 1,024 ranges of their hashes whether
-    the range holds an odd number (as bits).  Two sets differ in at least as
-    many shingles as in such bits."""
+    """Texts with shingles, the size of their sets, and for 1,024 ranges of
+    hashes whether the range holds an odd number (as bits).  Two sets differ
+    in at least as many shingles as in such bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for s in shingle_sets(batch["text"], width) if len(s)]
-            odd = [np.packbits(np.bincount(s >> np.uint64(64 - 10), minlength=1024) % 2 == 1).view(np.int64) for s in found]
-            ends = np.cumsum([0, *map(len, found)])
-            values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+            keys, sizes, odd = [], [], []
+            for shingles in shingle_sets(batch["text"], width):
+                keys.append(set_key(shingles) if len(shingles) else None)
+                sizes.append(len(shingles))
+                odd.append(np.packbits(np.bincount(shingles >> np.uint64(64 - 10), minlength=1024) % 2 == 1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([set_key(s) for s in found], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
-                    pa.array([len(s) for s in found], pa.int32()),
-                    pa.array(odd, pa.list_(pa.int64())),
-                ],
-                ["set_key", "shingles", "size", "odd"],
+                [pa.array(keys, pa.int64()), batch["text"], pa.array(sizes, pa.int32()), pa.array(odd, pa.list_(pa.int64()))],
+                ["set_key", "text", "size", "odd"],
             )
 
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets reach the similarity."""
+def _similar(width: int, percent: int):
+    """Keeps the pairs whose texts reach the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reached = []
+            for a, b in zip(shingle_sets(batch["of_a"], width), shingle_sets(batch["of_b"], width)):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                reached.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(reached, pa.bool_()))
+
+    return run
+
+
+def _links(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets reach the similarity.
+
+    Texts travel to the comparison, not their shingles, which take several
+    times the room once compressed.
+    """
     both = (
-        pairs.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a")), "a")
+        pairs.join(sets.select(F.col("set_key").alias("b"), F.col("text").alias("of_b")), "b")
+        .join(sets.select(F.col("set_key").alias("a"), F.col("text").alias("of_a")), "a")
     )
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return both.mapInArrow(_similar(width, percent), "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -234,21 +254,20 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     rows stay, in one component.  Rows without ``doc_id`` join their
     component but never name it.
     """
-    shared_dir(documents.sparkSession)
+    folder = run_dir(documents.sparkSession, "near_duplicates")
     texts = documents.select("doc_id", "text")
-    keys = texts.mapInArrow(_document_keys(width), "doc_id bigint, n_shingles bigint, set_key bigint").checkpoint()
+    keys = _stored(texts.mapInArrow(_document_keys(width), "doc_id bigint, n_shingles bigint, set_key bigint"), f"{folder}/keys")
 
-    rows = _shared_signatures(texts.select("text"), width, percent)
+    rows = _shared_signatures(texts.select("text"), width, percent, folder)
     pairs = _pairs_with_centres(rows).checkpoint()
     in_play = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     chosen = keys.join(in_play, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("chosen")).select("chosen").distinct()
-    sets = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text").mapInArrow(
-        _sets(width), SETS
-    ).checkpoint()
+    of_chosen = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+    sets = _stored(of_chosen.mapInArrow(_sets(width), SETS).where("set_key IS NOT NULL"), f"{folder}/sets")
 
-    links = _links(pairs, sets, percent).checkpoint()
+    links = _links(pairs, sets, width, percent).checkpoint()
     labels = connected_components(links)
-    rest = _links(_pairs_between_components(rows, labels, sets, percent), sets, percent).checkpoint()
+    rest = _links(_pairs_between_components(rows, labels, sets, percent), sets, width, percent).checkpoint()
     if not rest.isEmpty():
         labels = connected_components(links.union(rest))
 
