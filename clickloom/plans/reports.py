@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators import affinity as af
 from clickloom.operators import approx as ap
 from clickloom.operators import attribution as at
+from clickloom.operators import campaigns as ca
 from clickloom.operators import events as ev
 from clickloom.operators import graph as gr
 from clickloom.operators import pages as pg
@@ -196,3 +197,4 @@ retired_page_views = _catalog_report(pg.retired_page_views)
 page_affinity = _catalog_report(af.page_affinity)
 page_url_resolution = _catalog_report(pg.page_url_resolution)
 anonymous_event_attribution = _events_report(at.attribute_anonymous)
+campaign_revenue = _events_report(ca.campaign_revenue)
