@@ -182,6 +182,43 @@ def page_transitions(raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
     )
 
 
+def page_view_paths(raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Three pages viewed in a row within a session, ranked by how often.
+
+    Overlapping paths all count, and paths that occur equally often share a
+    rank.  A session can be as long as the whole history of a busy profile, so
+    its views stay in their time buckets, and each bucket also gets the last
+    views before it."""
+    s = sessionize(session_events(raw), gap_seconds)
+    views = s.where(is_pageview() & F.col(URL).isNotNull()).select("profile_id", "_b", "_us", "event_id", URL, "session_key")
+    inb = Window.partitionBy("profile_id", "_b").orderBy("_us", "event_id")
+    byb = Window.partitionBy("profile_id").orderBy("_b")
+    ends = (
+        views.withColumn("_later", F.lead("_us", 2).over(inb)).where("_later IS NULL")
+        .groupBy("profile_id", "_b").agg(F.collect_list(F.struct("_us", "event_id", URL, "session_key")).alias("_last"))
+    )
+    before = [F.coalesce(F.lag("_last", k).over(byb), F.slice("_last", 1, 0)) for k in (1, 2)]
+    carried = ends.select("profile_id", "_b", F.concat(*before).alias("_before")).select("profile_id", "_b", F.inline("_before"))
+    ordered = views.withColumn("_own", F.lit(True)).unionByName(carried.withColumn("_own", F.lit(False)))
+    back = lambda column, k: F.lag(column, k).over(inb)
+    paths = ordered.select(
+        "profile_id", "_own", back(URL, 2).alias("page_1"), back(URL, 1).alias("page_2"), F.col(URL).alias("page_3"),
+        (back("session_key", 2) == F.col("session_key")).alias("_same"),
+    ).where("_own AND _same")
+
+    pages = ["page_1", "page_2", "page_3"]
+    counted = (
+        paths.groupBy(*pages, "profile_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*pages).agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("profiles"))
+    )
+    # Many paths occur equally often, so the ranks come from a short list of counts.
+    more = Window.orderBy(F.desc("occurrences")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counted.groupBy("occurrences").agg(F.count(F.lit(1)).alias("n")).select(
+        "occurrences", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).alias("rank")
+    )
+    return counted.join(ranks, "occurrences").select("rank", *pages, "occurrences", "profiles")
+
+
 # DuckDB statements stating what the session reports return: a plain window
 # over each whole profile, used to test the bucketed plan above.
 _SESSIONIZED_SQL = """
@@ -246,3 +283,13 @@ v AS (SELECT profile_id, sid, pageUrl,
       FROM s WHERE name = 'pageview' AND pageUrl IS NOT NULL)
 SELECT prev AS from_url, pageUrl AS to_url, count(*) AS transitions FROM v WHERE prev IS NOT NULL GROUP BY 1, 2
 """
+
+PAGE_VIEW_PATHS_SQL = _SESSIONIZED_SQL + """,
+v AS (
+  SELECT profile_id, lag(pageUrl, 2) OVER w AS page_1, lag(pageUrl) OVER w AS page_2, pageUrl AS page_3, row_number() OVER w AS place
+  FROM s WHERE name = 'pageview' AND pageUrl IS NOT NULL
+  WINDOW w AS (PARTITION BY profile_id, sid ORDER BY event_time, event_id))
+SELECT rank() OVER (ORDER BY count(*) DESC) AS rank, page_1, page_2, page_3, count(*) AS occurrences,
+       count(DISTINCT profile_id) AS profiles
+FROM v WHERE place > 2 GROUP BY page_1, page_2, page_3
+"""

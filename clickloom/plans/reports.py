@@ -198,3 +198,4 @@ page_affinity = _catalog_report(af.page_affinity)
 page_url_resolution = _catalog_report(pg.page_url_resolution)
 anonymous_event_attribution = _events_report(at.attribute_anonymous)
 campaign_revenue = _events_report(ca.campaign_revenue)
+page_view_paths = _events_report(se.page_view_paths)

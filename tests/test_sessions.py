@@ -13,6 +13,7 @@ CASES = [
     (reports.bounce_rate, se.BOUNCE_RATE_SQL),
     (reports.dwell_time, se.DWELL_TIME_SQL),
     (reports.page_transitions, se.PAGE_TRANSITIONS_SQL),
+    (reports.page_view_paths, se.PAGE_VIEW_PATHS_SQL),
     (reports.conversion_funnel, jr.CONVERSION_FUNNEL_SQL),
     (reports.weekly_retention, jr.WEEKLY_RETENTION_SQL),
     (reports.campaign_first_touch, jr.CAMPAIGN_FIRST_TOUCH_SQL),
@@ -63,3 +64,11 @@ def test_bucket_size_does_not_change_sessions(spark, data_dir, bucket):
     base = se.sessionize(ev).select("event_id", "session_start").collect()
     other = se.sessionize(ev, bucket_seconds=bucket).select("event_id", "session_start").collect()
     assert sorted(map(tuple, base)) == sorted(map(tuple, other))
+
+
+def test_paths_over_several_hours(spark):
+    # Made-up views, one in each half hour, so that a path spans three time buckets or two; the last starts a new session.
+    views = [("u", 29 * k, "pageview", f"/{k % 2}") for k in range(9)] + [("u", 29 * 8 + 31, "pageview", "/1")]
+    views += [("u", 29 * 3 + 1, "click", None), ("v", 0, "pageview", "/0"), ("v", 1, "pageview", "/1"), ("v", 2, "pageview", "/0")]
+    got = sorted(tuple(r) for r in se.page_view_paths(_ev(spark, views)).collect())
+    assert got == [(1, "/0", "/1", "/0", 5, 2), (2, "/1", "/0", "/1", 3, 1)]
