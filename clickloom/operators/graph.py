@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.session import shared_dir
+from clickloom.session import shared_dir, stored
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def page_rank(
     the dangling mass for the next round come from one small action.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
+    # Edges are read several times below and can be costly to compute.
+    e = stored(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w")), "edges")
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
     nodes = (
         e.select(F.col("u").alias("node"))

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import graph as gr
 
@@ -77,3 +78,16 @@ def test_components_raise_at_the_cap(spark):
     df = spark.createDataFrame([(i, i + 1) for i in range(50)], "a bigint, b bigint")
     with pytest.raises(RuntimeError):
         gr.connected_components(df, max_rounds=1)
+
+
+def test_page_rank_computes_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(weight):
+        seen.add(1)
+        return weight
+
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("b", "c", 1)], "from_url string, to_url string, w int")
+    edges = edges.withColumn("transitions", F.udf(count, "int").asNondeterministic()("w"))
+    assert gr.page_rank(edges).count() == 3
+    assert seen.value == 3
