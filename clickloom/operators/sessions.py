@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import json_field, utc_date
 from clickloom.operators.events import event_dedup
 from clickloom.operators.pageviews import URL, is_pageview
+from clickloom.session import stored
 
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
@@ -37,15 +38,26 @@ BUCKET_SECONDS = 3600
 
 def session_events(raw: DataFrame) -> DataFrame:
     """Events eligible for sessions: profile and event_time present, one
-    row per event_id (its first delivery), with the page-view url."""
+    row per event_id (its first delivery), with the page-view url.
+
+    Finding first deliveries moves whole events, and sessions read the result
+    several times, so it is stored."""
     present = raw.where(F.col("profile_id").isNotNull() & F.col("event_time").isNotNull())
-    return event_dedup(present, method="window").select(
+    events = event_dedup(present, method="window").select(
         "profile_id",
         "event_id",
         "event_time",
         "name",
         F.when(is_pageview(), json_field("properties", URL)).alias(URL),
     )
+    return stored(events, "session_events")
+
+
+def _session_views(raw: DataFrame, gap_seconds: int) -> DataFrame:
+    """Page views with a url and the session of each, stored for several reads."""
+    s = sessionize(session_events(raw), gap_seconds)
+    views = s.where(is_pageview() & F.col(URL).isNotNull())
+    return stored(views.select("profile_id", "_b", "_us", "event_id", URL, "session_key"), "session_views")
 
 
 def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -164,10 +176,7 @@ def page_transitions(raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
     The previous page view comes from the same bucket when there is one,
     else from the bucket summary's last page view carried forward; a pair
     counts only inside one session."""
-    s = sessionize(session_events(raw), gap_seconds)
-    views = s.where(is_pageview() & F.col(URL).isNotNull()).select(
-        "profile_id", "_b", "_us", "event_id", URL, "session_key"
-    )
+    views = _session_views(raw, gap_seconds)
     inb = Window.partitionBy("profile_id", "_b").orderBy("_us", "event_id")
     views = views.withColumn("_prev", F.lag(F.struct(F.col(URL).alias("u"), F.col("session_key").alias("s"))).over(inb))
     last = views.groupBy("profile_id", "_b").agg(
@@ -189,8 +198,7 @@ def page_view_paths(raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
     rank.  A session can be as long as the whole history of a busy profile, so
     its views stay in their time buckets, and each bucket also gets the last
     views before it."""
-    s = sessionize(session_events(raw), gap_seconds)
-    views = s.where(is_pageview() & F.col(URL).isNotNull()).select("profile_id", "_b", "_us", "event_id", URL, "session_key")
+    views = _session_views(raw, gap_seconds)
     inb = Window.partitionBy("profile_id", "_b").orderBy("_us", "event_id")
     byb = Window.partitionBy("profile_id").orderBy("_b")
     ends = (
@@ -216,7 +224,7 @@ def page_view_paths(raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
     ranks = counted.groupBy("occurrences").agg(F.count(F.lit(1)).alias("n")).select(
         "occurrences", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).alias("rank")
     )
-    return counted.join(ranks, "occurrences").select("rank", *pages, "occurrences", "profiles")
+    return counted.join(F.broadcast(ranks), "occurrences").select("rank", *pages, "occurrences", "profiles")
 
 
 # DuckDB statements stating what the session reports return: a plain window

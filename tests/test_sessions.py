@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import journeys as jr
 from clickloom.operators import sessions as se
 from clickloom.plans import reports
+from clickloom.sources.schemas import RAW_EVENTS
 from tests.helpers import assert_same
 
 CASES = [
@@ -72,3 +74,18 @@ def test_paths_over_several_hours(spark):
     views += [("u", 29 * 3 + 1, "click", None), ("v", 0, "pageview", "/0"), ("v", 1, "pageview", "/1"), ("v", 2, "pageview", "/0")]
     got = sorted(tuple(r) for r in se.page_view_paths(_ev(spark, views)).collect())
     assert got == [(1, "/0", "/1", "/0", 5, 2), (2, "/1", "/0", "/1", 3, 1)]
+
+
+def test_paths_read_the_events_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    # Made-up visits: one profile views five pages, a minute apart.
+    rows = [(f"e{i}", dt.datetime(2026, 9, 1) + dt.timedelta(minutes=i), dt.datetime(2026, 9, 1) + dt.timedelta(minutes=i), "u1", None, "pageview", "web", f'{{"pageUrl":"/p{i}"}}') for i in range(5)]
+    raw = spark.createDataFrame(rows, RAW_EVENTS).withColumn("properties", F.udf(count, "string").asNondeterministic()("properties"))
+    paths = se.page_view_paths(raw).collect()
+    assert sorted((r.page_1, r.page_2, r.page_3) for r in paths) == [(f"/p{i}", f"/p{i + 1}", f"/p{i + 2}") for i in range(3)]
+    assert seen.value == 5
