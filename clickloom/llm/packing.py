@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 CAPACITY = 1024
 END_ID = 2
 BLOCK = 100_000
+PLACE = "_place"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -71,27 +72,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK) -> Dat
     kept in the shared folder first, so their source is computed once.
     """
     shared_dir(pieces.sparkSession)
-    kept = pieces.drop("sequence_id", "offset").checkpoint()
+    kept = pieces.drop("sequence_id", "offset").withColumn(PLACE, F.monotonically_increasing_id()).checkpoint()
     blocks = -(-kept.count() // block)
     if not blocks:
-        return kept.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")})
+        return kept.drop(PLACE).withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := [b for b in batches if b.num_rows]):
             return
         rows = pa.Table.from_batches(held)
-        bins = packed_bins(rows["length"].to_numpy(), capacity)
+        lengths = rows["length"].to_numpy()
+        bins = packed_bins(lengths, capacity)
         order = np.argsort(bins, kind="stable")
-        lengths = rows["length"].to_numpy()[order]
+        lengths = lengths[order]
         before = np.cumsum(lengths) - lengths
         fresh = np.concatenate(([True], np.diff(bins[order]) != 0))
         offset = np.empty_like(before)
         offset[order] = before - before[fresh][np.cumsum(fresh) - 1]
         placed = bins + (TaskContext.get().partitionId() << 32)
-        yield from rows.append_column("sequence_id", pa.array(placed)).append_column("offset", pa.array(offset)).combine_chunks().to_batches()
+        yield from rows.select([PLACE]).append_column("sequence_id", pa.array(placed)).append_column("offset", pa.array(offset)).combine_chunks().to_batches()
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.repartition(blocks).mapInArrow(run, f"{schema}, sequence_id bigint, offset bigint")
+    # Only numbers and lengths go to the packing tasks, as they hold a whole block at once.
+    places = kept.select(PLACE, F.col("length").cast("bigint").alias("length")).repartition(blocks).mapInArrow(run, f"{PLACE} bigint, sequence_id bigint, offset bigint")
+    return kept.join(places, PLACE).drop(PLACE)
 
 
 def packed_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:

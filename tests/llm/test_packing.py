@@ -81,3 +81,11 @@ def test_even_lengths_take_no_longer_than_mixed_ones():
         start = time.process_time()
         assert len(np.unique(packed_bins(lengths, 1024))) == bins
         assert time.process_time() - start < 20
+
+
+def test_packing_tasks_get_only_numbers_and_lengths(spark):
+    """They hold a whole block at once, so token ids must not come along."""
+    packed = pack(encoded_pieces(spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (step,) = [line for line in plan if "MapInArrow" in line]
+    assert "length#" in step and "ids#" not in step
