@@ -70,13 +70,18 @@ def _with_hashes(table: DataFrame) -> DataFrame:
     )
 
 
-def _windows(kind: str, size: int, width: int) -> Column:
-    """Hash of the ``size`` words from each word on.  Near the end there are
-    fewer; those hashes equal none of a full window."""
+def _window(kind: str, size: int, width: int, at: str) -> str:
+    """Hash of the ``size`` words from place ``at`` on, in SQL.  Near the end
+    there are fewer; those hashes equal none of a full window."""
     # The first word of a question has a capital in any case, so in a short one it is no name.
-    first = f"get(_{VALUES}, i)" if kind == NAMES and size < width else "x"
-    others = "".join(f", get(_{kind}, i + {k})" for k in range(1, size))
-    return F.expr(f"transform(_{kind}, (x, i) -> xxhash64({size * len(KINDS) + KINDS.index(kind)}, {first}{others}))")
+    first = VALUES if kind == NAMES and size < width else kind
+    others = "".join(f", get(_{kind}, {at} + {k})" for k in range(1, size))
+    return f"xxhash64({size * len(KINDS) + KINDS.index(kind)}, get(_{first}, {at}){others})"
+
+
+def _windows(kind: str, size: int, width: int) -> Column:
+    """Hashes of the windows from each word on."""
+    return F.expr(f"transform(_{kind}, (x, i) -> {_window(kind, size, width, 'i')})")
 
 
 def _asked(benchmark: DataFrame, width: int) -> DataFrame:
@@ -124,14 +129,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, width: int = WID
     keys = asked.select("item_id", "item_at", "free", "size", F.explode("keys").alias("key")).select("*", "key.*").drop("key")
     forms = sorted(map(tuple, keys.select("kind", "size").distinct().collect())) or [(VALUES, width)]
 
-    # Outer: Spark pushes the size check of an inner explode into the scan, where it would compute all windows anew.
+    # Outer: Spark pushes the size check of an inner explode into the scan, where it would compute all hashes anew.
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", _words(F.col("text")).alias("_words"))
-    held = _with_hashes(texts).select(
-        "doc_id", F.size("_words").alias("words"), F.posexplode_outer(F.concat(*(_windows(*form, width) for form in forms))).alias("at", "window")
-    )
+    places = _with_hashes(texts).select("doc_id", *(f"_{kind}" for kind in KINDS), F.posexplode_outer(f"_{VALUES}").alias("doc_at", "_word"))
+    # Hashed after the explode, as Spark compiles that but not a function inside transform.
+    held = places.select("doc_id", "doc_at", F.explode_outer(F.array(*(F.expr(_window(*form, width, "doc_at")) for form in forms))).alias("window"))
     # Checked: item windows are a few numbers and a hash each.
     met = held.join(broadcast_if_small(keys.select("item_id", "item_at", "free", "window")), "window").select(
-        "doc_id", (F.col("at") % F.col("words")).alias("doc_at"), "item_id", "item_at", "free"
+        "doc_id", "doc_at", "item_id", "item_at", "free"
     ).checkpoint()
     enough = _with_share(met, sizes, share)
 
