@@ -1,8 +1,10 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import learning as ml
 from clickloom.operators import pageviews as pv
+from clickloom.operators import recommend
 
 
 def test_bot_classifier_precision_and_recall(spark, data_dir):
@@ -41,6 +43,46 @@ def test_recommendations_exclude_viewed_pages(spark, small_raw):
     assert all(r.n == r.m and r.n <= 5 for r in per)
 
 
+@pytest.fixture()
+def vectors(spark):
+    """Made-up profiles and pages: few long page vectors, many short ones and
+    some equal ones.  Profile 0 has seen nearly all pages."""
+    rng = np.random.default_rng(5)
+    pages = rng.normal(size=(600, 4)) / np.arange(1, 601)[:, None] ** 0.7
+    pages[300:320] = pages[300]
+    profiles = np.abs(rng.normal(size=(90, 4)))
+    seen = [list(range(595))] + [sorted({int(i) for i in rng.integers(0, 60, 8)}) for _ in range(89)]
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    yield (
+        spark.createDataFrame([(i, v.tolist(), s) for i, (v, s) in enumerate(zip(profiles, seen))], "uid int, vector array<float>, seen array<int>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pages)], "iid int, vector array<float>"),
+        (profiles.astype("f4").astype(float) @ pages.astype("f4").astype(float).T).astype("f4"),
+        seen,
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+
+
+def test_best_unseen_pages_equal_those_of_a_full_comparison(vectors):
+    profiles, pages, scores, seen = vectors
+    found = {(r.uid, r["rank"]): r.iid for r in recommend.best_unseen(profiles, pages, 7).collect()}
+    expected = {}
+    for uid, row in enumerate(scores):
+        fresh = sorted(set(range(600)) - set(seen[uid]), key=lambda iid: (-row[iid], iid))
+        expected |= {(uid, rank): iid for rank, iid in enumerate(fresh[:7], 1)}
+    assert found == expected
+
+
+def test_profiles_meet_only_pages_that_can_be_better(vectors):
+    profiles, pages, scores, _ = vectors
+    rows = [(uid, iid, float(row[iid])) for uid, row in enumerate(scores) if uid for iid in np.argsort(-row)[:7].tolist()]
+    found = profiles.sparkSession.createDataFrame(rows, "uid int, iid int, score float")
+    blocks = recommend.page_blocks(pages)
+    waiting = recommend.with_floor(profiles.withColumn("length", recommend._length()), found, 7)
+    met = recommend.comparisons(waiting, blocks, 1e9).select((F.size("profiles") * F.size("pages")).alias("n")).agg(F.sum("n")).first()[0]
+    assert 600 <= met < 90 * 600 / 2
+
+
 def test_page_clusters_cover_every_viewed_page(spark, small_raw):
     clusters = ml.page_clusters(small_raw, k=4)
     urls = pv.page_view_fields(small_raw).where("pageUrl IS NOT NULL").select("pageUrl").distinct()
