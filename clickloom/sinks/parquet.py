@@ -15,7 +15,9 @@ Rules:
   anything is touched, unless the caller asks for ``in_place``.
 * ``num_files`` fixes the number of data files of an unpartitioned write
   with one extra shuffle (``repartition``), keeping the upstream stages
-  parallel; ``None`` leaves the layout to Spark.  Partitioned writes
+  parallel; ``None`` leaves the layout to Spark.  With ``merge_parts`` a
+  stored table is rewritten without that shuffle: each task reads its share
+  of the source files.  Partitioned writes
   cluster rows by the partition columns with a ``rebalance`` hint, so AQE
   splits a hot value over several tasks and files.
 * ``snapshot`` writes below ``<path>/<yyyyMMddHHmm>`` named for the run
@@ -34,6 +36,7 @@ from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.sinks import files
 
@@ -78,12 +81,15 @@ def write_parquet(
     sources: Iterable[str] = (),
     max_records_per_file: int | None = None,
     in_place: bool = False,
+    merge_parts: bool = False,
 ) -> WriteReport:
     """Write ``df`` as Parquet under ``path`` following the module rules.
 
     ``in_place`` allows an overwrite of what ``df`` reads: the whole new
     dataset is stored before the old one goes.  It also lets an empty result
-    replace the old rows, as after a deletion that hits all of them."""
+    replace the old rows, as after a deletion that hits all of them.
+
+    ``merge_parts`` is for a ``df`` that reads a table as it is."""
     mode = mode.lower()
     if mode not in MODES:
         raise ValueError(f"unknown save mode {mode!r}")
@@ -104,7 +110,9 @@ def write_parquet(
     if partition_by:
         out = df.hint("rebalance", *partition_by)
     elif num_files is not None:
-        out = df.repartition(max(1, int(num_files)))
+        num_files = max(1, int(num_files))
+        whole = merge_parts and _all_filled(df, num_files)
+        out = df.coalesce(num_files) if whole else df.repartition(num_files)
     writer = out.write
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
@@ -127,6 +135,13 @@ def write_parquet(
     return WriteReport(rows, target, True)
 
 
+def _all_filled(df: DataFrame, least: int) -> bool:
+    """Whether ``df`` has ``least`` partitions or more and rows in each, so that
+    merging them leaves no file out.  Only row counts are read."""
+    parts = df.rdd.getNumPartitions()
+    return parts >= least and df.select(F.spark_partition_id().alias("part")).distinct().count() == parts
+
+
 def _move_into(spark: SparkSession, staged: str, target: str) -> None:
     """Move data files, whose names no other write has, into ``target``."""
     held = files.children(spark, target)

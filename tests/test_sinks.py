@@ -32,6 +32,24 @@ def test_num_files(spark, scratch):
     assert len(data_files(out)) == 4
 
 
+def test_merged_parts_keep_source_files_whole(spark, scratch):
+    source, out = f"{scratch}/many", f"{scratch}/few"
+    spark.range(0, 1600, 1, 16).write.parquet(source)
+    write_parquet(spark.read.parquet(source), out, num_files=2, merge_parts=True)
+    assert len(data_files(out)) == 2
+    found = spark.read.parquet(out).select("id", F.input_file_name().alias("file")).collect()
+    assert sorted(r.id for r in found) == list(range(1600))
+    assert len({(r.id // 100, r.file) for r in found}) == 16
+
+
+def test_merged_parts_of_one_source_file_still_give_every_file(spark, scratch):
+    source, out = f"{scratch}/one", f"{scratch}/eight"
+    spark.range(0, 1600, 1, 1).write.parquet(source)
+    write_parquet(spark.read.parquet(source), out, num_files=8, merge_parts=True)
+    assert len(data_files(out)) == 8
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(1600))
+
+
 def test_partitioned_nested_in_order(spark, scratch):
     out = f"{scratch}/p"
     write_parquet(spark.createDataFrame(A, SCHEMA), out, partition_by=("region", "tier"))
